@@ -72,13 +72,15 @@ def _active(text: Column) -> Column:
             .when(number.isNotNull(), number != F.lit(0)))
 
 
-def decode_payloads(records: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+def decode_payloads(records: DataFrame, value: str = "value", keep: list[str] | None = None,
+                    with_raw_time: bool = False) -> DataFrame:
     """Add ``parsed`` and the six typed change fields decoded from ``value``.
 
     ``parsed`` is false for payloads that are not UTF-8 text starting with a
     JSON object (empty, truncated, single-quoted, arrays, invalid bytes); all
     six fields are null then.  Literal ``null`` payloads are not filtered
-    here; see :func:`is_null_literal`.
+    here; see :func:`is_null_literal`.  ``with_raw_time`` also keeps the
+    changeDt text as sent, as ``change_dt_raw``.
     """
     keep = list(records.columns) if keep is None else keep
     text = payload_text(value)
@@ -102,6 +104,7 @@ def decode_payloads(records: DataFrame, value: str = "value", keep: list[str] |
         _integer_part(field("department"), T.IntegerType()).alias("department"),
         _active(field("active")).alias("active"),
         parse_change_time(field("changeDt")).alias("change_dt"),
+        *([field("changeDt").alias("change_dt_raw")] if with_raw_time else []),
     )
 
 
