@@ -19,6 +19,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def _digest() -> F.Column:
+    """SHA-256 of the payload; absent payloads form one group of their own."""
+    return F.coalesce(F.sha2("value", 256), F.lit("no payload"))
+
+
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once: by retries at new offsets or repeated rows.
 
@@ -26,7 +31,7 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     32-byte digests instead of payloads of up to kilobytes; the payload bytes
     are fetched afterwards for the duplicated digests only.
     """
-    keyed = messages.select(F.sha2("value", 256).alias("digest"), *RECORD_KEY, "timestamp")
+    keyed = messages.select(_digest().alias("digest"), *RECORD_KEY, "timestamp")
     per_record = keyed.groupBy("digest", *RECORD_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("timestamp"))
     per_payload = per_record.groupBy("digest").agg(
@@ -35,7 +40,7 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
     )
     repeated = per_payload.where((F.col("records") > 1) | (F.col("rows") > F.col("records")))
-    payloads = (messages.select(F.sha2("value", 256).alias("digest"), "value")
+    payloads = (messages.select(_digest().alias("digest"), "value")
                 .join(repeated.select("digest"), "digest", "left_semi")
                 .dropDuplicates(["digest"]))
     return repeated.join(payloads, "digest").select(
