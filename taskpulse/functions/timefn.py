@@ -12,21 +12,13 @@ CHANGE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 def parse_change_time(text: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` into a local date-time (TIMESTAMP_NTZ).
 
-    Surrounding spaces are ignored.  Anything else -- a 'T' separator,
-    fractions, one-digit fields, an impossible date such as Feb 30, hour 24
-    or second 60 -- gives null instead of being adjusted.
+    Surrounding spaces are ignored.  The shape is checked first, so a 'T'
+    separator, fractions and one-digit fields give null; the cast then
+    refuses impossible values such as Feb 30, hour 24 or second 60 instead
+    of adjusting them.
     """
     t = F.trim(F.col(text) if isinstance(text, str) else text)
-    ok = t.rlike(CHANGE_TIME_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, CHANGE_TIME_PATTERN, i).cast("int")
-
-    second = part(6)
-    return F.when(
-        ok & (second < 60),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), second),
-    )
+    return F.when(t.rlike(CHANGE_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def local_to_instant(local: str | Column, source_tz: str = "UTC", session_tz: str | None = None) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions.payload import DECODED_COLUMNS, decode_payloads, is_null_literal, reject_reason
-from taskpulse.schema import RECORD_KEY
 
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
@@ -24,8 +23,15 @@ def judge_records(messages: DataFrame, keep: list[str] | None = None) -> DataFra
 
 
 def one_per_record(df: DataFrame) -> DataFrame:
-    """Collapse repeated rows of a log record; copies decode identically."""
-    return df.dropDuplicates(RECORD_KEY)
+    """Collapse repeated rows of a log record.
+
+    Repeated rows of a record are exact copies, so they decode to identical
+    rows and ``distinct`` collapses them.  Unlike ``dropDuplicates`` on the
+    record key, which keeps the first value of every other column through a
+    sort-based aggregate, ``distinct`` runs as a hash aggregate with a
+    map-side partial step.
+    """
+    return df.distinct()
 
 
 def valid_changes(judged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskpulse.schema import CHANGE_COLUMNS, RECORD_KEY
+from taskpulse.schema import CHANGE_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -31,10 +31,10 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     """One row per log record ``(topic, partition, offset)``.
 
     An overlapping export repeats rows of the same record; they are exact
-    copies, so any one of them stands for the record.  The key is nearly
-    unique, so this shuffle is evenly spread.
+    copies, so ``distinct`` (a hash aggregate) collapses them.  The record
+    key is nearly unique, so this shuffle is evenly spread.
     """
-    return messages.dropDuplicates(RECORD_KEY)
+    return messages.distinct()
 
 
 def read_operator_table(spark: SparkSession, data_dir: str) -> DataFrame:
