@@ -153,3 +153,19 @@ def test_duplicate_deliveries(spark, data):
                   first["partition"], first["offset"])] += 1
     got = spark_rows(topic.duplicate_delivery_report(spark, data_dir))
     assert got == want, diff(got, want)
+
+
+def test_published_messages_decode_to_the_archive(spark, sf001):
+    import json
+
+    from taskpulse.functions.payload import decode_payloads
+
+    published = topic.publish_task_changes(spark, sf001)
+    assert published.where("key IS NOT NULL").count() == 0
+    rows = pq.read_table(f"{sf001}/task_changes.parquet").to_pylist()
+    cols = ["task_no", "status", "operator", "department", "active", "change_dt"]
+    want = Counter(tuple(r[c] for c in cols) for r in rows)
+    back = decode_payloads(published.select(published.value.cast("binary").alias("value")), keep=[])
+    assert spark_rows(back.select(*cols)) == want
+    sample = json.loads(published.first()["value"])
+    assert set(sample) <= {"taskNo", "status", "operator", "department", "active", "changeDt"}
