@@ -74,8 +74,8 @@ def _merge_both(spark: SparkSession, data_dir: str, stats: DataFrame, folder: st
     tables = ServingTables(f"{folder}/operator_statistics", f"{folder}/department_statistics",
                            read_operator_table(spark, data_dir), read_department_table(spark, data_dir))
     for dimension in ("operator", "department"):
-        merged = merge_windows(tables.current(spark, dimension), _split_dimensions(stats, dimension), dimension)
-        write_next(spark, with_table_types(merged, dimension), tables.folder(dimension))
+        tables.write(spark, dimension,
+                     merge_windows(tables.current(spark, dimension), _split_dimensions(stats, dimension), dimension))
     return final_tables(spark, tables)
 
 

@@ -32,17 +32,23 @@ def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     return max(versions) if versions else None
 
 
-def read_current(spark: SparkSession, table_dir: str, initial: DataFrame | None = None) -> DataFrame | None:
-    """The newest version of the table, or ``initial`` before the first write."""
-    version = latest_version(spark, table_dir)
+def read_version(spark: SparkSession, table_dir: str, version: int | None,
+                 initial: DataFrame | None = None) -> DataFrame | None:
+    """Version ``version`` of the table, or ``initial`` when there is none yet."""
     if version is None:
         return initial
     return spark.read.parquet(f"{table_dir.rstrip('/')}/version={version}")
 
 
-def write_next(spark: SparkSession, table: DataFrame, table_dir: str) -> int:
-    """Write ``table`` as the next version and return its number."""
-    current = latest_version(spark, table_dir)
+def read_current(spark: SparkSession, table_dir: str, initial: DataFrame | None = None) -> DataFrame | None:
+    """The newest version of the table, or ``initial`` before the first write."""
+    return read_version(spark, table_dir, latest_version(spark, table_dir), initial)
+
+
+def write_next(spark: SparkSession, table: DataFrame, table_dir: str, current: int | None = None) -> int:
+    """Write ``table`` as the version after ``current`` (looked up when not given); return its number."""
+    if current is None:
+        current = latest_version(spark, table_dir)
     version = 1 if current is None else current + 1
     table.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/version={version}")
     return version
