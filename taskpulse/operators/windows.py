@@ -105,22 +105,28 @@ def department_daily_rollup(changes: DataFrame) -> DataFrame:
         signed_count().alias("count"), F.count(F.lit(1)).alias("changes"))
 
 
-def operator_sliding_stats(changes: DataFrame, length: str = "30 minutes", slide: str = "1 minute",
-                           source_tz: str = "UTC") -> DataFrame:
-    """Net change per operator and status over sliding event-time windows.
-
-    Each change lies in ``length / slide`` windows.  Expanding the raw changes
-    would multiply the rows that reach the shuffle by that factor, so the
-    minute counts are aggregated first and only those are spread over the
-    sliding windows; sums of sums are exact.
+def operator_sliding_stats(changes: DataFrame, length_minutes: int = 30, source_tz: str = "UTC") -> DataFrame:
+    """Net change per operator and status over windows of ``length_minutes`` sliding by a minute.
+
+    Each change lies in ``length_minutes`` windows.  Expanding the raw changes
+    would multiply the rows that reach a shuffle by that factor, so minute
+    counts are aggregated first (sums of sums are exact).  The minute rows are
+    then hash-partitioned by (operator, status) -- a small shuffle, at most
+    one row per key and minute, so a hot operator is bounded by the time span
+    -- and each is spread over the windows that contain it.  The sliding
+    aggregate groups by (window, operator, status), which that partitioning
+    already satisfies, so the expanded rows are summed where they are made
+    and never shuffled.
     """
-    minutes = operator_window_stats(changes, source_tz=source_tz)
-    spread = minutes.select(F.col("window_start").alias("event_time"), "operator", "status",
-                            F.col("count").alias("minute_count"))
-    window = F.window("event_time", length, slide)
-    sliding = spread.groupBy(window.alias("window"), "operator", "status").agg(
-        F.sum("minute_count").cast("bigint").alias("count"))
-    return sliding.select(*window_bounds(), "operator", "status", "count")
+    minutes = operator_window_stats(changes, source_tz=source_tz).repartition("operator", "status")
+    back = F.explode(F.sequence(F.lit(0), F.lit(length_minutes - 1))).alias("back")
+    spread = minutes.select("window_start", "operator", "status", "count", back)
+    start = F.col("window_start") - F.make_dt_interval(mins=F.col("back"))
+    sliding = spread.groupBy(start.alias("window_start"), "operator", "status").agg(
+        F.sum("count").cast("bigint").alias("count"))
+    return sliding.select(
+        "window_start", (F.col("window_start") + F.make_dt_interval(mins=F.lit(length_minutes))).alias("window_end"),
+        "operator", "status", "count")
 
 
 def window_assignment(changes: DataFrame, source_tz: str = "UTC") -> DataFrame:

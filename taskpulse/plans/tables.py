@@ -104,9 +104,16 @@ def export_window_stats_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("dimension", "day", "window_start", "window_end", "member", "status", "count"))
 
 
-def topic_window_stats(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid changes and rejected records of a batch of topic rows, one row per record."""
-    judged = one_per_record(judge_records(messages, keep=LOG_COLUMNS + ["value"]))
+def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid changes and rejected records of a batch of topic rows, one row per record.
+
+    Payloads are decoded once.  Only rejected records keep their payload bytes
+    (the quarantine needs them), so the record deduplication shuffles narrow
+    rows; the judged records are checkpointed and both outputs read from there.
+    """
+    judged = judge_records(messages, keep=LOG_COLUMNS + ["value"])
+    judged = judged.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+    judged = one_per_record(judged).checkpoint()
     valid = valid_changes(judged).select(*LOG_COLUMNS, *decoded_fields())
     rejected = judged.where(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "value", "reject_reason")
@@ -123,7 +130,7 @@ def task_stats_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     use_utc(spark)
     work = work_dir(spark, "batch-backfill")
-    valid, rejected = topic_window_stats(read_messages(spark, data_dir))
+    valid, rejected = split_records(read_messages(spark, data_dir))
     write_quarantine(rejected, f"{work}/quarantine")
     stats = windows.dimension_window_stats(valid).checkpoint()
     export_by_day(with_day(stats), f"{work}/windows")
