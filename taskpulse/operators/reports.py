@@ -80,3 +80,26 @@ def stale_rows(table: DataFrame, dimension: str, hours: int) -> DataFrame:
         F.col("count").cast("bigint").alias("count"),
         F.col("update_dt").cast("timestamp").alias("update_dt"),
     )
+
+
+def status_moves(changes: DataFrame) -> DataFrame:
+    """Status transitions per UTC day: how many tasks moved from one status to another.
+
+    A move sends the old status inactive and the new status active for the
+    same task at the same change time.  Grouping by (task, change time) pairs
+    them without a join: ``from_status`` is the status left, ``to_status`` the
+    status entered; a creation has no ``from_status`` and a closing no
+    ``to_status``.  Exact repeated rows fall into the same group and count
+    once.  A group naming two different statuses on one side is not a single
+    move and is left out.  Changes without a task number cannot be paired.
+    """
+    status = F.col("status").cast("int")
+    left = F.when(~F.col("active"), status)
+    entered = F.when(F.col("active"), status)
+    groups = changes.where(F.col("task_no").isNotNull()).groupBy("task_no", "change_dt").agg(
+        F.min(left).alias("from_lo"), F.max(left).alias("from_hi"),
+        F.min(entered).alias("to_lo"), F.max(entered).alias("to_hi"))
+    single = (F.col("from_lo").eqNullSafe(F.col("from_hi")) & F.col("to_lo").eqNullSafe(F.col("to_hi")))
+    moves = groups.where(single).select(
+        F.to_date("change_dt").alias("day"), F.col("from_lo").alias("from_status"), F.col("to_lo").alias("to_status"))
+    return moves.groupBy("day", "from_status", "to_status").agg(F.count(F.lit(1)).alias("moves"))

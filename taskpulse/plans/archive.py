@@ -126,6 +126,22 @@ def department_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.running_total(stats, ["department", "status"])
 
 
+def status_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running net number of active tasks per status, window after window, from the archive's start.
+
+    The backlog view of status_window_totals: each row adds its window's net
+    change to all earlier windows of the same status.
+    """
+    totals = windows.status_window_totals(_changes(spark, data_dir))
+    return latest.running_total(totals, ["status"]).select(
+        "window_start", "window_end", "status", "count", "running_total")
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, how many tasks moved from each status to each other status."""
+    return reports.status_moves(counted_changes(_changes(spark, data_dir)))
+
+
 def operator_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which (operator, status) keys the hyphen-joined string key loses."""
     rows = counted_changes(_changes(spark, data_dir)).select(

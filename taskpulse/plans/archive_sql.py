@@ -206,3 +206,26 @@ SELECT 'department', CAST(department AS VARCHAR), status, count, update_dt
 FROM department_statistics
 WHERE update_dt < (SELECT max(update_dt) FROM department_statistics) - INTERVAL 24 HOUR
 """
+
+STATUS_RUNNING_TOTAL_SQL = f"""
+SELECT window_start, window_end, status, count,
+       CAST(sum(count) OVER (PARTITION BY status ORDER BY window_end ROWS UNBOUNDED PRECEDING) AS BIGINT)
+         AS running_total
+FROM ({STATUS_WINDOW_TOTALS_SQL})
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH groups AS (
+  SELECT change_dt,
+         min(CASE WHEN NOT active THEN CAST(status AS INT) END) AS from_lo,
+         max(CASE WHEN NOT active THEN CAST(status AS INT) END) AS from_hi,
+         min(CASE WHEN active THEN CAST(status AS INT) END) AS to_lo,
+         max(CASE WHEN active THEN CAST(status AS INT) END) AS to_hi
+  FROM task_changes WHERE {COUNTED} AND task_no IS NOT NULL
+  GROUP BY task_no, change_dt
+)
+SELECT CAST(change_dt AS DATE) AS day, from_lo AS from_status, to_lo AS to_status, count(*) AS moves
+FROM groups
+WHERE from_lo IS NOT DISTINCT FROM from_hi AND to_lo IS NOT DISTINCT FROM to_hi
+GROUP BY ALL
+"""

@@ -27,6 +27,8 @@ CASES = {
     "department_latest_as_of": (archive.department_latest_as_of, archive_sql.DEPARTMENT_LATEST_AS_OF_SQL),
     "operator_running_total": (archive.operator_running_total, archive_sql.OPERATOR_RUNNING_TOTAL_SQL),
     "department_running_total": (archive.department_running_total, archive_sql.DEPARTMENT_RUNNING_TOTAL_SQL),
+    "status_running_total": (archive.status_running_total, archive_sql.STATUS_RUNNING_TOTAL_SQL),
+    "status_transition_counts": (archive.status_transition_counts, archive_sql.STATUS_TRANSITION_COUNTS_SQL),
     "operator_key_guard": (archive.operator_key_guard, archive_sql.OPERATOR_KEY_GUARD_SQL),
     "department_key_guard": (archive.department_key_guard, archive_sql.DEPARTMENT_KEY_GUARD_SQL),
     "check_table_constraints": (archive.check_table_constraints, archive_sql.CHECK_TABLE_CONSTRAINTS_SQL),
