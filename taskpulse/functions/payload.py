@@ -10,7 +10,8 @@ decoder is lenient the same way everywhere:
 * numbers may be quoted; status and department take the integer part, and
   status must fit a signed byte;
 * active is true, false, their quoted forms, or a number (non-zero is true);
-* operator and taskNo are strings, or a number as its text;
+* operator and taskNo are strings, or a number as its text (a boolean, object
+  or array gives null);
 * changeDt is ``yyyy-MM-dd HH:mm:ss`` after trimming spaces, a real calendar
   time, else null.
 
@@ -60,6 +61,20 @@ def _integer_part(text: Column, target: T.DataType) -> Column:
     return _to_decimal(text).try_cast(target)
 
 
+def _text_field(text: Column, payload: Column, name: str) -> Column:
+    """A string field, or a number as its text; a JSON boolean, object or array gives null.
+
+    The all-text reading returns booleans, objects and arrays as their JSON
+    text, which a string could also spell.  Only for such rare texts is the
+    raw payload checked for an unquoted value after the field name; an
+    escaped name inside another string cannot match, since its quotes carry
+    backslashes.
+    """
+    suspicious = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
+    unquoted = payload.rlike('"' + name + r'"\s*:\s*(true|false|\{|\[)')
+    return F.when(~suspicious, text).when(~unquoted, text)
+
+
 def _status(text: Column) -> Column:
     whole = _integer_part(text, T.LongType())
     return F.when(whole.between(-128, 127), whole.cast(T.ByteType()))
@@ -90,6 +105,7 @@ def decode_payloads(records: DataFrame, value: str = "value", keep: list[str] |
         (F.col(value).isNotNull() & F.is_valid_utf8(text) & wire.isNotNull()
          & wire.getField(_CORRUPT).isNull()).alias("parsed"),
         wire.alias("_wire"),
+        text.alias("_text"),
     )
 
     def field(name: str) -> Column:
@@ -98,9 +114,9 @@ def decode_payloads(records: DataFrame, value: str = "value", keep: list[str] |
     return staged.select(
         *keep,
         "parsed",
-        field("taskNo").alias("task_no"),
+        _text_field(field("taskNo"), F.col("_text"), "taskNo").alias("task_no"),
         _status(field("status")).alias("status"),
-        field("operator").alias("operator"),
+        _text_field(field("operator"), F.col("_text"), "operator").alias("operator"),
         _integer_part(field("department"), T.IntegerType()).alias("department"),
         _active(field("active")).alias("active"),
         parse_change_time(field("changeDt")).alias("change_dt"),

@@ -127,3 +127,13 @@ def test_json_field_map(spark):
     assert got[0] == {"a": "y", "n": "2.50", "b": "true", "z": "null", "o": '{"k":[1,2]}'}
     assert got[1] == {"s": "é"}
     assert got[2:] == [None, None, None, None, None]
+
+
+@pytest.mark.parametrize("operator, expected", [
+    (b'true', None), (b'false', None), (b'{"id":1}', None), (b'[1,2]', None),
+    (b'"true"', "true"), (b'"{x"', "{x"), (b'"[team]"', "[team]"), (b'12', "12"),
+])
+def test_operator_must_be_text_or_number(spark, operator, expected):
+    payload = (b'{"status":1,"taskNo":"T1","department":7,"active":true,"changeDt":"2024-08-08 18:06:01",'
+               b'"note":"quoted \\"operator\\": true inside","operator":' + operator + b'}')
+    assert decode_one(spark, payload)["operator"] == expected
