@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +84,23 @@ def ensure_local_dir(path: str) -> None:
     """Create a folder when ``path`` is on the local file system."""
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start streaming queries with ``partitions`` state and shuffle partitions.
+
+    A stateful query keeps one state store per shuffle partition for its
+    whole life, so the count should follow the cluster's cores rather than
+    a batch-sized default; it defaults to the context's default parallelism.
+    A query copies the session's settings when it starts, so the setting is
+    changed only around ``start()`` and restored afterwards.  A query
+    restarted from a checkpoint keeps the count it was created with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

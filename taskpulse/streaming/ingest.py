@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskpulse.config import stream_partitions
 from taskpulse.operators.records import LOG_COLUMNS, decoded_fields, judge_records
 from taskpulse.schema import RECORD_KEY
 from taskpulse.sinks.folders import write_quarantine
@@ -36,7 +37,8 @@ def start_ingest(messages: DataFrame, table_dir: str, quarantine_dir: str, check
 
     writer = judged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with stream_partitions(messages.sparkSession):
+        return writer.start()
 
 
 def run_ingest(messages: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str) -> None:
