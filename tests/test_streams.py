@@ -1,6 +1,7 @@
 """Streaming jobs against the batch statistics and a plain-Python model of the job."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from collections import Counter
@@ -11,9 +12,14 @@ import pyarrow.parquet as pq
 import pytest
 
 import job_model as jm
+import payload_model as model
 from helpers import diff, spark_rows
+from taskpulse.config import checkpoint_root, work_dir
 from taskpulse.plans import archive, streams, tables
 from taskpulse.schema import CHANGE_SCHEMA
+from taskpulse.sources.streams import read_topic_stream
+from taskpulse.sources.tables import read_messages
+from taskpulse.streaming.ingest import run_ingest
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -185,3 +191,35 @@ def test_golden_tables_hold_last_window_not_running_total(spark, golden_dir):
     assert rows[("u1", 1)]["create_dt"] == _t("18:07") and rows[("u1", 1)]["update_dt"] == _t("18:08")
     again = merge_windows(merged, closed, "operator")
     assert spark_rows(again.drop("id")) == spark_rows(merged.drop("id"))
+
+
+def test_ingest_resumes_without_duplicates(spark, sf001):
+    work = work_dir(spark, "test-ingest-resume")
+    messages = read_messages(spark, sf001)
+    early = messages.timestamp < dt.datetime(2026, 3, 9)
+    for part, rows in enumerate((messages.where(early), messages.where(~early)), start=1):
+        rows.write.mode("overwrite").parquet(f"{work}/topic/change_messages.parquet/arrival={part}")
+        run_ingest(read_topic_stream(spark, f"{work}/topic"), f"{work}/changes", f"{work}/quarantine",
+                   f"{work}/checkpoint")
+    landed = spark.read.parquet(f"{work}/changes")
+    want = Counter((r["partition"], r["offset"]) for r, _ in jm.valid_records(sf001))
+    got = Counter((r["partition"], r["offset"]) for r in landed.select("partition", "offset").collect())
+    assert got == want, diff(got, want)
+    rejected = spark.read.parquet(f"{work}/quarantine")
+    assert rejected.count() == rejected.select("partition", "offset").distinct().count() > 0
+
+
+def test_stream_job_quarantines_rejected_records(spark, odd):
+    streams.task_stats_stream_job(spark, odd)
+    root = checkpoint_root(spark).replace("file:", "")
+    latest = max(glob.glob(f"{root}/taskpulse/task-stats/*/quarantine"), key=os.path.getmtime)
+    got = Counter((r["partition"], r["offset"], r["reject_reason"]) for r in spark.read.parquet(latest).collect())
+    want = Counter()
+    seen = {}
+    for r in pq.read_table(f"{odd}/change_messages.parquet").to_pylist():
+        seen.setdefault((r["topic"], r["partition"], r["offset"]), r)
+    for r in seen.values():
+        d = model.decode(r["value"])
+        if d is not model.SKIP and model.reason(d):
+            want[(r["partition"], r["offset"], model.reason(d))] += 1
+    assert got == want, diff(got, want)
