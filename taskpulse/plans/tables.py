@@ -17,7 +17,7 @@ from taskpulse.operators.topic_reports import broadcast_if_bounded
 from taskpulse.operators.upsert import merge_windows, snapshot_changes
 from taskpulse.sinks.folders import export_by_day, with_day, write_quarantine
 from taskpulse.sinks.snapshot import read_current, with_table_types, write_next
-from taskpulse.sources.streams import read_topic_stream
+from taskpulse.sources.streams import kafka_offsets_option, read_topic_stream
 from taskpulse.sources.tables import (
     read_changes, read_department_table, read_messages, read_offsets, read_operator_table, read_table,
 )
@@ -168,15 +168,29 @@ def commit_positions(spark: SparkSession, data_dir: str, processed: DataFrame, g
     return others.unionByName(updated)
 
 
-def task_stats_resume_committed_offsets(spark: SparkSession, data_dir: str, group: str = STATS_GROUP) -> DataFrame:
-    """Resume the job from the group's committed offsets, upsert the tables, commit new positions."""
+def task_stats_resume_committed_offsets(spark: SparkSession, data_dir: str, group: str = STATS_GROUP,
+                                        kafka: dict | None = None, topic: str = "wo.task-changes",
+                                        partitions: list[int] | None = None) -> DataFrame:
+    """Resume the job from the group's committed offsets, upsert the tables, commit new positions.
+
+    With ``kafka`` options the broker is asked to start each of ``partitions``
+    at the group's committed offset (one value per partition, gathered on the
+    driver); otherwise the exported topic is filtered by a broadcast join with
+    the group's offsets, whose size is bounded by the partition count.
+    """
     use_utc(spark)
     use_rocksdb_state(spark)
     work = work_dir(spark, "resume-offsets")
     committed = committed_positions(spark, data_dir, group)
     tables = ServingTables(f"{work}/operator_statistics", f"{work}/department_statistics",
                            read_operator_table(spark, data_dir), read_department_table(spark, data_dir))
-    stream = pending_records(read_topic_stream(spark, data_dir), committed)
+    if kafka:
+        positions = {r["partition"]: r["committed_offset"]
+                     for r in committed.where(F.col("topic") == F.lit(topic)).collect()}
+        start = kafka_offsets_option(topic, partitions or sorted(positions), positions)
+        stream = read_topic_stream(spark, kafka=kafka, starting_offsets=start)
+    else:
+        stream = pending_records(read_topic_stream(spark, data_dir), committed)
     run_task_stats_job(stream, tables, f"{work}/checkpoint", f"{work}/quarantine", print_rows=0)
     processed = pending_records(read_messages(spark, data_dir), committed)
     commit_positions(spark, data_dir, processed, group).write.mode("overwrite").parquet(f"{work}/consumer_offsets")

@@ -27,36 +27,3 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 # JSON field names on the wire, in the order of CHANGE_COLUMNS.
 WIRE_FIELDS = ["taskNo", "status", "operator", "department", "active", "changeDt"]
-
-# Serving tables: one row per key with audit columns.
-OPERATOR_TABLE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("operator", T.StringType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("create_dt", T.TimestampType()),
-    T.StructField("update_dt", T.TimestampType()),
-])
-DEPARTMENT_TABLE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("department", T.IntegerType()),
-    T.StructField("status", T.IntegerType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("create_dt", T.TimestampType()),
-    T.StructField("update_dt", T.TimestampType()),
-])
-
-OFFSETS_SCHEMA = T.StructType([
-    T.StructField("group_id", T.StringType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("committed_offset", T.LongType()),
-    T.StructField("commit_ts", T.TimestampType()),
-    T.StructField("metadata", T.StringType()),
-])
-
-# The two statistic dimensions: name, key column of the change, key column type.
-DIMENSIONS = {"operator": "operator", "department": "department"}
-
-# Reasons a record is refused, in the order they are checked.
-REJECT_REASONS = ["malformed", "change_dt", "active", "status", "department"]

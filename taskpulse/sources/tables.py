@@ -27,16 +27,6 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "change_messages")
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per log record ``(topic, partition, offset)``.
-
-    An overlapping export repeats rows of the same record; they are exact
-    copies, so ``distinct`` (a hash aggregate) collapses them.  The record
-    key is nearly unique, so this shuffle is evenly spread.
-    """
-    return messages.distinct()
-
-
 def read_operator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "operator_statistics")
 
