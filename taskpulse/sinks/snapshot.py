@@ -19,17 +19,32 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
+def _complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a version folder carries the writer's success marker."""
+    try:
+        spark.read.format("text").load(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The newest version written to ``table_dir``, or None when there is none.
+    """The newest complete version written to ``table_dir``, or None when there is none.
 
-    Uses the driver's file listing only; no data is read.
+    Uses the driver's file listing only; no data is read.  A version whose
+    write did not finish (no success marker, as after a crash) is skipped,
+    and the next merge writes over it.  When the writer's markers are
+    switched off, the newest version is taken as it is.
     """
     try:
         files = spark.read.parquet(table_dir).inputFiles()
     except AnalysisException:
         return None
-    versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-    return max(versions) if versions else None
+    versions = sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))}, reverse=True)
+    for version in versions:
+        if _complete(spark, f"{table_dir.rstrip('/')}/version={version}"):
+            return version
+    return versions[0] if versions else None
 
 
 def read_version(spark: SparkSession, table_dir: str, version: int | None,

@@ -146,3 +146,19 @@ def test_export_by_day_holds_both_statistics(spark, sf001):
     want = spark_rows(ops.select(F.lit("operator"), F.to_date(F.col("window_start").cast("timestamp_ntz")),
                                  "window_start", "window_end", "operator", "status", "count"))
     assert spark_rows(got.where("dimension = 'operator'")) == want
+
+
+def test_an_unfinished_version_is_skipped(spark):
+    from taskpulse.sinks.snapshot import latest_version, write_next
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="taskpulse-versions-"), "table")
+    table = spark.createDataFrame([("a", 1, 5)], "operator string, status int, count bigint")
+    assert latest_version(spark, folder) is None
+    assert write_next(spark, table, folder) == 1
+    assert write_next(spark, table, folder) == 2
+    # A third version whose writer died before committing: data files, no marker.
+    os.makedirs(os.path.join(folder, "version=3"))
+    table.toPandas().to_parquet(os.path.join(folder, "version=3", "part-00000.parquet"))
+    assert latest_version(spark, folder) == 2
+    assert write_next(spark, table, folder) == 3
+    assert latest_version(spark, folder) == 3
