@@ -1,4 +1,4 @@
-"""From raw log records to judged and valid changes."""
+"""From raw log records to checked and valid changes."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from taskpulse.functions.payload import DECODED_COLUMNS, decode_payloads, is_nul
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
 
-def judge_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def check_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode every record and name the first reason it is refused.
 
     Literal ``null`` payloads are skipped.  Records are not deduplicated here:
@@ -34,9 +34,9 @@ def one_per_record(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def valid_changes(judged: DataFrame) -> DataFrame:
+def valid_changes(checked: DataFrame) -> DataFrame:
     """Records that pass validation, with the six typed change fields."""
-    return judged.where(F.col("reject_reason").isNull())
+    return checked.where(F.col("reject_reason").isNull())
 
 
 def decoded_fields() -> list[str]:

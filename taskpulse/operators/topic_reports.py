@@ -100,19 +100,19 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
                     F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")))
 
 
-def reject_summary(judged: DataFrame) -> DataFrame:
+def reject_summary(checked: DataFrame) -> DataFrame:
     """Rejected records per partition and reason, with their share of the partition.
 
-    ``judged`` has one row per record with ``reject_reason``.  After the
+    ``checked`` has one row per record with ``reject_reason``.  After the
     aggregate there are at most six rows per partition, so the share is a
     window over that small table.
     """
-    per = judged.groupBy("partition", "reject_reason").agg(F.count(F.lit(1)).alias("n"))
+    per = checked.groupBy("partition", "reject_reason").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("partition"))
-    return (per.withColumn("judged", total)
+    return (per.withColumn("checked", total)
             .where(F.col("reject_reason").isNotNull())
             .select("partition", "reject_reason", F.col("n").alias("rejected"),
-                    (F.col("n") / F.col("judged")).alias("share")))
+                    (F.col("n") / F.col("checked")).alias("share")))
 
 
 def json_field_map(value: F.Column) -> F.Column:

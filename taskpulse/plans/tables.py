@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.config import use_rocksdb_state, use_utc, work_dir
 from taskpulse.operators import reports, windows
-from taskpulse.operators.records import LOG_COLUMNS, decoded_fields, judge_records, one_per_record, valid_changes
+from taskpulse.operators.records import LOG_COLUMNS, decoded_fields, check_records, one_per_record, valid_changes
 from taskpulse.operators.topic_reports import broadcast_if_bounded
 from taskpulse.operators.upsert import merge_windows, snapshot_changes
 from taskpulse.sinks.folders import export_by_day, with_day, write_quarantine
@@ -109,13 +109,13 @@ def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Payloads are decoded once.  Only rejected records keep their payload bytes
     (the quarantine needs them), so the record deduplication shuffles narrow
-    rows; the judged records are checkpointed and both outputs read from there.
+    rows; the checked records are checkpointed and both outputs read from there.
     """
-    judged = judge_records(messages, keep=LOG_COLUMNS + ["value"])
-    judged = judged.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
-    judged = one_per_record(judged).checkpoint()
-    valid = valid_changes(judged).select(*LOG_COLUMNS, *decoded_fields())
-    rejected = judged.where(F.col("reject_reason").isNotNull()).select(
+    checked = check_records(messages, keep=LOG_COLUMNS + ["value"])
+    checked = checked.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+    checked = one_per_record(checked).checkpoint()
+    valid = valid_changes(checked).select(*LOG_COLUMNS, *decoded_fields())
+    rejected = checked.where(F.col("reject_reason").isNotNull()).select(
         "topic", "partition", "offset", "value", "reject_reason")
     return valid, rejected
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.config import stream_partitions
-from taskpulse.operators.records import LOG_COLUMNS, decoded_fields, judge_records
+from taskpulse.operators.records import LOG_COLUMNS, decoded_fields, check_records
 from taskpulse.schema import RECORD_KEY
 from taskpulse.sinks.folders import write_quarantine
 from taskpulse.streaming.stats import run_until_caught_up
@@ -22,7 +22,7 @@ def start_ingest(messages: DataFrame, table_dir: str, quarantine_dir: str, check
     attempt and the checkpoint guarantees every record is landed once.
     Copies of a record within a micro-batch are collapsed.
     """
-    judged = judge_records(messages, keep=LOG_COLUMNS + ["value"])
+    checked = check_records(messages, keep=LOG_COLUMNS + ["value"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates(RECORD_KEY).persist()
@@ -35,7 +35,7 @@ def start_ingest(messages: DataFrame, table_dir: str, quarantine_dir: str, check
         finally:
             batch.unpersist()
 
-    writer = judged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
+    writer = checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     with stream_partitions(messages.sparkSession):
         return writer.start()
