@@ -11,6 +11,7 @@ from taskpulse.functions.timefn import local_to_instant, parse_change_time
 from taskpulse.operators.topic_reports import json_field_map
 from taskpulse.schema import CHANGE_SCHEMA
 
+# Payloads in this module are made up for the tests, including the deliberately broken ones.
 BASE = '"taskNo":"T1","operator":"a","department":10,"active":true,"changeDt":"2024-08-08 18:06:01"'
 
 
@@ -49,6 +50,7 @@ def test_lenient_decoding(spark, payload, field, expected):
     assert decode_one(spark, payload)[field] == expected
 
 
+# Deliberately corrupted payloads, made up for the test.
 @pytest.mark.parametrize("payload", [
     b"", b"{bad", b"[{\"status\":1}]", b"{'status':1}", b'{"status":1,"taskNo":"T1","oper',
     b'{"taskNo":"a\xff","status":1}',

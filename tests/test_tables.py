@@ -125,6 +125,7 @@ def test_approx_distinct_tasks_within_error(spark, data_dir):
 
 def test_write_days_replaces_only_days_present(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="taskpulse-days-"), "windows")
+    # Window rows made up for the test.
     schema = "day date, window_start timestamp, member string, status int, count bigint"
     first = spark.createDataFrame([
         (dt.date(2026, 3, 1), dt.datetime(2026, 3, 1, 0, 1), "a", 1, 5),
