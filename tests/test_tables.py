@@ -163,3 +163,26 @@ def test_an_unfinished_version_is_skipped(spark):
     assert latest_version(spark, folder) == 2
     assert write_next(spark, table, folder) == 3
     assert latest_version(spark, folder) == 3
+
+
+def test_corrections_bring_streamed_folders_to_batch_counts(spark, sf001):
+    from taskpulse.operators import arrival
+    from taskpulse.operators.windows import dimension_window_stats
+    from taskpulse.sinks.folders import export_by_day, with_day
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="taskpulse-corrections-"), "windows")
+    valid = topic._valid(spark, sf001, ["operator", "department", "status", "active", "task_no"])
+    marked = arrival.with_lateness(valid, ["operator", "department", "status", "active", "task_no"])
+    streamed = dimension_window_stats(marked.where(~F.col("late")))
+    export_by_day(with_day(streamed), folder)
+    topic.late_window_corrections(spark, sf001, window_dir=folder)
+    after = (spark.read.parquet(f"{folder}/operator").withColumn("dimension", F.lit("operator"))
+             .unionByName(spark.read.parquet(f"{folder}/department").withColumn("dimension", F.lit("department")))
+             .select("dimension", "window_start", "window_end", "member", "status", "count"))
+    full = tables.task_stats_batch_backfill(spark, sf001)
+    missing = full.join(after, ["dimension", "window_start", "member", "status"], "left_anti")
+    # Only windows made of late changes that net to zero have no streamed row and no correction.
+    assert missing.where("count != 0").count() == 0
+    assert spark_rows(after) == spark_rows(full.join(missing.select("dimension", "window_start", "member", "status"),
+                                                     ["dimension", "window_start", "member", "status"], "left_anti")
+                                           .select(*after.columns))
