@@ -186,3 +186,18 @@ def test_corrections_bring_streamed_folders_to_batch_counts(spark, sf001):
     assert spark_rows(after) == spark_rows(full.join(missing.select("dimension", "window_start", "member", "status"),
                                                      ["dimension", "window_start", "member", "status"], "left_anti")
                                            .select(*after.columns))
+
+
+@pytest.mark.parametrize("dimension", ["operator", "department"])
+def test_both_merge_plans_agree(spark, data_dir, dimension):
+    from taskpulse.operators.upsert import merge_windows
+    from taskpulse.operators.windows import department_window_stats, operator_window_stats
+    from taskpulse.sinks.snapshot import with_table_types
+    from taskpulse.sources.tables import read_changes, read_table
+
+    stats = (operator_window_stats if dimension == "operator" else department_window_stats)(
+        read_changes(spark, data_dir))
+    table = with_table_types(read_table(spark, data_dir, f"{dimension}_statistics"), dimension)
+    full = merge_windows(table, stats, dimension).drop("id")
+    few = merge_windows(table, stats, dimension, few_keys=True).drop("id")
+    assert spark_rows(few) == spark_rows(full)
