@@ -11,7 +11,7 @@ from taskpulse.schema import RECORD_KEY
 
 # A broadcast side must have a known bound; above this many rows the join
 # falls back to a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
