@@ -41,3 +41,17 @@ def local_to_instant(local: str | Column, source_tz: str = "UTC", session_tz: st
 def window_bounds(window_col: str = "window") -> list[Column]:
     """``window_start`` and ``window_end`` from a ``window()`` struct."""
     return [F.col(f"{window_col}.start").alias("window_start"), F.col(f"{window_col}.end").alias("window_end")]
+
+
+def utc_instant(moment) -> Column:
+    """A Python date-time, read as UTC wall-clock time, as a TIMESTAMP literal.
+
+    PySpark would read a naive ``datetime`` literal in the driver machine's
+    local zone; going through its text keeps the value the same everywhere.
+    """
+    from pyspark.sql import SparkSession
+
+    text = F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    session = SparkSession.getActiveSession()
+    zone = session.conf.get("spark.sql.session.timeZone") if session is not None else None
+    return local_to_instant(text, "UTC", zone)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taskpulse.config import WATERMARK_DELAY_MS, WINDOW_DURATION, checkpoint_root
+from taskpulse.functions.timefn import local_to_instant
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
@@ -76,9 +77,9 @@ def _delay() -> F.Column:
     return F.expr(f"INTERVAL {WATERMARK_DELAY_MS} MILLISECONDS")
 
 
-def _as_utc(ntz: str | F.Column) -> F.Column:
-    """A UTC wall-clock time (TIMESTAMP_NTZ) as an instant; the jobs run in a UTC session."""
-    return (F.col(ntz) if isinstance(ntz, str) else ntz).cast("timestamp")
+def _as_utc(df: DataFrame, ntz: str | F.Column) -> F.Column:
+    """A UTC wall-clock time (TIMESTAMP_NTZ) as an instant, whatever the session's time zone."""
+    return local_to_instant(ntz, "UTC", df.sparkSession.conf.get("spark.sql.session.timeZone"))
 
 
 def watermark_trace(valid: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def watermark_trace(valid: DataFrame) -> DataFrame:
     far, this record included, minus the allowed disorder."""
     scanned = prefix_max(valid.select("partition", "offset", "timestamp", "change_dt"), "change_dt")
     seen = F.greatest("earlier_max", "change_dt")
-    return scanned.select("partition", "offset", "change_dt", (_as_utc(seen) - _delay()).alias("watermark"))
+    return scanned.select("partition", "offset", "change_dt", (_as_utc(scanned, seen) - _delay()).alias("watermark"))
 
 
 def with_lateness(valid: DataFrame, keep: list[str]) -> DataFrame:
@@ -98,8 +99,8 @@ def with_lateness(valid: DataFrame, keep: list[str]) -> DataFrame:
     """
     cols = list(dict.fromkeys(["partition", "offset", "timestamp", "change_dt"] + keep))
     scanned = prefix_max(valid.select(*cols), "change_dt")
-    watermark = _as_utc(F.col("earlier_max")) - _delay()
-    window_end = F.window(_as_utc("change_dt"), WINDOW_DURATION).end
+    watermark = _as_utc(scanned, F.col("earlier_max")) - _delay()
+    window_end = F.window(_as_utc(scanned, "change_dt"), WINDOW_DURATION).end
     return (scanned.withColumn("watermark", watermark)
             .withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False))))
 
@@ -107,7 +108,7 @@ def with_lateness(valid: DataFrame, keep: list[str]) -> DataFrame:
 def disorder_lags(valid: DataFrame) -> DataFrame:
     """How far, in seconds, each valid record arrives behind the latest change time seen."""
     scanned = prefix_max(valid.select("partition", "offset", "timestamp", "change_dt"), "change_dt")
-    behind = (F.unix_micros(_as_utc("earlier_max")) - F.unix_micros(_as_utc("change_dt"))) / F.lit(1e6)
+    behind = (F.unix_micros(_as_utc(scanned, "earlier_max")) - F.unix_micros(_as_utc(scanned, "change_dt"))) / F.lit(1e6)
     return scanned.select(F.greatest(F.coalesce(behind, F.lit(0.0)), F.lit(0.0)).alias("lag_seconds"))
 
 

@@ -17,6 +17,7 @@ from taskpulse.config import WATERMARK_DELAY_MS, use_utc
 from taskpulse.functions.changes import (
     constraint_violation, counted_changes, department_key_kept, operator_key_kept, operator_member, signed_one,
 )
+from taskpulse.functions.timefn import utc_instant
 from taskpulse.operators import latest, reports, windows
 from taskpulse.sources.tables import read_changes
 
@@ -93,13 +94,13 @@ def department_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_latest_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """What the operator table held at ``as_of`` (UTC): latest window closed by then."""
     stats = windows.operator_window_stats(_changes(spark, data_dir))
-    return latest.latest_as_of(stats, ["operator", "status"], F.lit(as_of).cast("timestamp"))
+    return latest.latest_as_of(stats, ["operator", "status"], utc_instant(as_of))
 
 
 def department_latest_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """What the department table held at ``as_of`` (UTC)."""
     stats = windows.department_window_stats(_changes(spark, data_dir))
-    return latest.latest_as_of(stats, ["department", "status"], F.lit(as_of).cast("timestamp"))
+    return latest.latest_as_of(stats, ["department", "status"], utc_instant(as_of))
 
 
 def operator_audit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

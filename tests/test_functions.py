@@ -139,3 +139,25 @@ def test_operator_must_be_text_or_number(spark, operator, expected):
     payload = (b'{"status":1,"taskNo":"T1","department":7,"active":true,"changeDt":"2024-08-08 18:06:01",'
                b'"note":"quoted \\"operator\\": true inside","operator":' + operator + b'}')
     assert decode_one(spark, payload)["operator"] == expected
+
+
+def test_operators_do_not_depend_on_the_session_zone(spark, sf0001):
+    from taskpulse.operators import arrival, windows
+    from taskpulse.plans.topic import _valid
+    from taskpulse.sources.tables import read_changes
+
+    def instants(df, cols):
+        return sorted(tuple(r) for r in df.select(*[F.unix_micros(c).alias(c) if c in cols else c
+                                                    for c in df.columns]).collect())
+
+    changes = read_changes(spark, sf0001)
+    valid = _valid(spark, sf0001)
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    base = instants(windows.operator_window_stats(changes), ["window_start", "window_end"])
+    trace = instants(arrival.watermark_trace(valid).drop("change_dt"), ["watermark"])
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert instants(windows.operator_window_stats(changes), ["window_start", "window_end"]) == base
+        assert instants(arrival.watermark_trace(valid).drop("change_dt"), ["watermark"]) == trace
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
