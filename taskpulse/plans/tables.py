@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.config import use_rocksdb_state, use_utc, work_dir
 from taskpulse.operators import reports, windows
-from taskpulse.operators.records import LOG_COLUMNS, decoded_fields, check_records, one_per_record, valid_changes
+from taskpulse.operators.records import LOG_COLUMNS, check_records, decoded_fields, one_per_record, valid_changes
 from taskpulse.operators.topic_reports import broadcast_if_bounded
 from taskpulse.operators.upsert import merge_windows, snapshot_changes
 from taskpulse.sinks.folders import export_by_day, with_day, write_quarantine

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.config import stream_partitions
-from taskpulse.operators.records import LOG_COLUMNS, decoded_fields, check_records
+from taskpulse.operators.records import LOG_COLUMNS, check_records, decoded_fields
 from taskpulse.schema import RECORD_KEY
 from taskpulse.sinks.folders import write_quarantine
 from taskpulse.streaming.stats import run_until_caught_up
