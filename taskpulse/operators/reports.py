@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +19,17 @@ def hot_keys(changes: DataFrame, key: Column, min_share: float) -> DataFrame:
     """Keys whose changes make at least ``min_share`` of all changes.
 
     Counting per key aggregates map-side first, so a hot key costs one row
-    per task; the total is a scalar subquery over the per-key counts.
+    per task.  The total is a scalar subquery counting the same changes
+    (a scan with a partial count, no shuffle), and the threshold is compared
+    in integers, ``changes * q >= total * p`` for ``min_share = p / q``, so
+    a key at exactly the share is kept.
     """
     per_key = changes.groupBy(key).agg(F.count(F.lit(1)).alias("changes"))
-    total = per_key.select(F.sum("changes")).scalar()
-    threshold = F.lit(Decimal(str(min_share))) * total
-    return (per_key.where(F.col("changes") >= threshold)
-            .withColumn("share", F.col("changes") / total))
+    total = changes.select(F.count(F.lit(1))).scalar()
+    p, q = Fraction(str(min_share)).limit_denominator(1_000_000).as_integer_ratio()
+    with_total = per_key.withColumn("_total", total)
+    return (with_total.where(F.col("changes") * F.lit(q) >= F.col("_total") * F.lit(p))
+            .select(*[c for c in per_key.columns], (F.col("changes") / F.col("_total")).alias("share")))
 
 
 def approx_tasks_per_operator_day(changes: DataFrame, rsd: float = DISTINCT_TASKS_RSD) -> DataFrame:
