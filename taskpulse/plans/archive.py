@@ -91,15 +91,25 @@ def department_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.latest_per_key(stats, ["department", "status"])
 
 
+def _changes_before(spark: SparkSession, data_dir: str, as_of: dt.datetime) -> DataFrame:
+    """Changes whose one-minute window ends by ``as_of``: those before ``as_of``'s whole minute.
+
+    The bound is a literal on ``change_dt``, so Parquet skips the row groups
+    after it instead of the aggregate discarding their windows.
+    """
+    cutoff = as_of.replace(second=0, microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+    return _changes(spark, data_dir).where(F.col("change_dt") < F.lit(cutoff).cast("timestamp_ntz"))
+
+
 def operator_latest_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """What the operator table held at ``as_of`` (UTC): latest window closed by then."""
-    stats = windows.operator_window_stats(_changes(spark, data_dir))
+    stats = windows.operator_window_stats(_changes_before(spark, data_dir, as_of))
     return latest.latest_as_of(stats, ["operator", "status"], utc_instant(as_of))
 
 
 def department_latest_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """What the department table held at ``as_of`` (UTC)."""
-    stats = windows.department_window_stats(_changes(spark, data_dir))
+    stats = windows.department_window_stats(_changes_before(spark, data_dir, as_of))
     return latest.latest_as_of(stats, ["department", "status"], utc_instant(as_of))
 
 
@@ -190,13 +200,16 @@ def open_windows_at_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows a stream over the archive leaves open at the end of its input.
 
     The bound is the watermark after the last change: the largest change time
-    minus the allowed disorder, computed as a scalar subquery.
+    minus the allowed disorder, computed as a scalar subquery.  Changes are
+    cut to the open windows before aggregating, so only the tail of the
+    archive reaches a shuffle.
     """
-    changes = counted_changes(_changes(spark, data_dir))
-    stats = windows.dimension_window_stats(changes)
-    latest_time = windows.with_event_time(changes).select(F.max("event_time")).scalar()
+    events = windows.with_event_time(counted_changes(_changes(spark, data_dir)))
+    latest_time = events.select(F.max("event_time")).scalar()
     bound = latest_time - F.expr(f"INTERVAL {WATERMARK_DELAY_MS} MILLISECONDS")
-    return stats.where(F.col("window_end") > bound)
+    # Every change of an open window lies in the tail, so only the tail is aggregated.
+    tail = events.where(F.window("event_time", "1 minute").end > bound).drop("event_time")
+    return windows.dimension_window_stats(tail)
 
 
 def hot_operator_report(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
