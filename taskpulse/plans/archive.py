@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskpulse.config import WATERMARK_DELAY_MS, use_utc
+from taskpulse.config import OPERATOR_MAX_CHARS, WATERMARK_DELAY_MS, use_utc
 from taskpulse.functions.changes import (
     constraint_violation, counted_changes, department_key_kept, operator_key_kept, operator_member, signed_one,
 )
@@ -168,10 +168,17 @@ def department_key_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest-window rows the serving tables would refuse, with the broken rule."""
+    """Latest-window rows the serving tables would refuse, with the broken rule.
+
+    Whether a key breaks a rule depends on the key alone, so the changes are
+    cut to the offending keys before any aggregate; the status rule also
+    reaches the Parquet scan.
+    """
     changes = _changes(spark, data_dir)
-    op = latest.latest_per_key(windows.operator_window_stats(changes), ["operator", "status"])
-    dep = latest.latest_per_key(windows.department_window_stats(changes), ["department", "status"])
+    bad_operator = (F.col("status") < 0) | (F.char_length(operator_member()) > F.lit(OPERATOR_MAX_CHARS))
+    op = latest.latest_per_key(windows.operator_window_stats(changes.where(bad_operator)), ["operator", "status"])
+    dep = latest.latest_per_key(windows.department_window_stats(changes.where(F.col("status") < 0)),
+                                ["department", "status"])
     op_rows = op.select(F.lit("operator").alias("dimension"), F.col("operator").alias("member"), "status", "count",
                         constraint_violation("status", "operator").alias("violation"))
     dep_rows = dep.select(F.lit("department").alias("dimension"), F.col("department").cast("string").alias("member"),
