@@ -13,7 +13,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A Parquet table, spread over the cluster's cores when it has fewer splits.
+
+    A file with a single row group scans in one task, so its decoding and
+    partial aggregates would run on one core.  Such small inputs are spread
+    with one round-robin repartition; filters and column pruning still reach
+    the scan, since Catalyst pushes them below the repartition.  A large
+    table has far more splits than cores and is read as it is.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
