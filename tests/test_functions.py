@@ -161,3 +161,13 @@ def test_operators_do_not_depend_on_the_session_zone(spark, sf0001):
         assert instants(arrival.watermark_trace(valid).drop("change_dt"), ["watermark"]) == trace
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
+    from taskpulse.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"operator_window_stats", "task_stats_stream_job", "upsert_operator_table"} <= set(jobs)
+    assert "serving_tables" not in jobs
+    assert main(["signed_count_by_status", sf0001, "--out", str(tmp_path / "out")]) == 0
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0
