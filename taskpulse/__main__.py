@@ -5,9 +5,9 @@
 
 JOB is any public function of ``taskpulse.plans.archive``, ``topic``,
 ``streams`` or ``tables`` taking ``(spark, data_dir)``.  With ``--out`` the
-result is written as Parquet; otherwise its first rows are shown.  Use
-``spark-submit -m taskpulse ...`` or ``PYSPARK_SUBMIT_ARGS`` for cluster
-settings; ``spark.checkpoint.dir`` must name a shared folder on a cluster.
+result is written as Parquet; otherwise its first rows are shown.  Cluster
+settings come from ``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``;
+``spark.checkpoint.dir`` must name a shared folder on a cluster.
 """
 
 from __future__ import annotations
