@@ -223,3 +223,14 @@ def test_stream_job_quarantines_rejected_records(spark, odd):
         if d is not model.SKIP and model.reason(d):
             want[(r["partition"], r["offset"], model.reason(d))] += 1
     assert got == want, diff(got, want)
+
+
+def test_strict_job_stops_at_the_first_bad_record(spark, sf001):
+    got = streams.task_stats_stream_job_compat(spark, sf001)
+    errors = {r["job_error"] for r in got.select("job_error").distinct().collect()}
+    assert len(errors) == 1
+    (error,) = errors
+    assert error is not None and error.startswith("invalid change record (")
+    # The failing micro-batch held every record, so no window reached the tables.
+    want = Counter(k + (v,) for k, v in jm.snapshot(sf001).items())
+    assert spark_rows(got.drop("job_error")) == want
