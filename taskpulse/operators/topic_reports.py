@@ -78,26 +78,30 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Records each consumer group still has to read, per partition of the topic.
 
     ``offsets`` holds one committed offset per (group, topic, partition); a
-    partition without one is read from its start.  The group x partition grid
-    is small (groups times partitions), so it is broadcast after a size check
-    and the records are never shuffled by partition -- a hot partition stays
-    spread over its scan tasks.
+    partition without one is read from its start.  The lag is the number of
+    distinct offsets of the partition minus those below the committed offset.
+    The committed offsets are a small table (groups times partitions): after
+    a row-count check they are broadcast to the records, so the records are
+    never shuffled by partition and a hot partition stays spread over its
+    scan tasks.  The record deduplication runs once and feeds both counts.
     """
+    keys = ["group_id", "topic", "partition"]
     records = messages.select("topic", "partition", "offset").distinct()
-    partitions = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end_offset"))
+    per_partition = records.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("offsets"), (F.max("offset") + 1).alias("log_end_offset"))
+    below = (records.join(broadcast_if_bounded(offsets.select(*keys, "committed_offset")), ["topic", "partition"])
+             .where(F.col("offset") < F.col("committed_offset"))
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("below")))
     groups = offsets.select("group_id", "topic").distinct()
-    grid = (groups.join(partitions, "topic")
-            .join(offsets, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition",
-                    F.coalesce("committed_offset", F.lit(0)).cast("bigint").alias("committed_offset"),
-                    "log_end_offset"))
-    pending = (records.join(broadcast_if_bounded(grid.select("group_id", "topic", "partition", "committed_offset")),
-                            ["topic", "partition"])
-               .where(F.col("offset") >= F.col("committed_offset"))
-               .groupBy("group_id", "topic", "partition").agg(F.count(F.lit(1)).alias("lag")))
-    return (grid.join(pending, ["group_id", "topic", "partition"], "left")
-            .select("group_id", "topic", "partition", "committed_offset", "log_end_offset",
-                    F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag")))
+    grid = (groups.join(per_partition, "topic")
+            .join(offsets.select(*keys, "committed_offset"), keys, "left")
+            .join(below, keys, "left"))
+    return grid.select(
+        *keys,
+        F.coalesce("committed_offset", F.lit(0)).cast("bigint").alias("committed_offset"),
+        "log_end_offset",
+        (F.col("offsets") - F.coalesce("below", F.lit(0))).cast("bigint").alias("lag"),
+    )
 
 
 def reject_summary(checked: DataFrame) -> DataFrame:
