@@ -99,9 +99,8 @@ def export_window_stats_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{work_dir(spark, 'export-by-day')}/windows"
     stats = with_day(windows.dimension_window_stats(read_changes(spark, data_dir)))
     export_by_day(stats, folder)
-    return (spark.read.parquet(f"{folder}/operator").withColumn("dimension", F.lit("operator"))
-            .unionByName(spark.read.parquet(f"{folder}/department").withColumn("dimension", F.lit("department")))
-            .select("dimension", "day", "window_start", "window_end", "member", "status", "count"))
+    return spark.read.parquet(folder).select(
+        "dimension", "day", "window_start", "window_end", "member", "status", "count")
 
 
 def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

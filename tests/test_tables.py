@@ -176,9 +176,7 @@ def test_corrections_bring_streamed_folders_to_batch_counts(spark, sf001):
     streamed = dimension_window_stats(marked.where(~F.col("late")))
     export_by_day(with_day(streamed), folder)
     topic.late_window_corrections(spark, sf001, window_dir=folder)
-    after = (spark.read.parquet(f"{folder}/operator").withColumn("dimension", F.lit("operator"))
-             .unionByName(spark.read.parquet(f"{folder}/department").withColumn("dimension", F.lit("department")))
-             .select("dimension", "window_start", "window_end", "member", "status", "count"))
+    after = spark.read.parquet(folder).select("dimension", "window_start", "window_end", "member", "status", "count")
     full = tables.task_stats_batch_backfill(spark, sf001)
     missing = full.join(after, ["dimension", "window_start", "member", "status"], "left_anti")
     # Only windows made of late changes that net to zero have no streamed row and no correction.
