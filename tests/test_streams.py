@@ -17,9 +17,10 @@ from helpers import diff, spark_rows
 from taskpulse.config import checkpoint_root, work_dir
 from taskpulse.plans import archive, streams, tables
 from taskpulse.schema import CHANGE_SCHEMA
-from taskpulse.sources.streams import read_topic_stream
+from taskpulse.sources.streams import read_archive_stream, read_topic_stream
 from taskpulse.sources.tables import read_messages
 from taskpulse.streaming.ingest import run_ingest
+from taskpulse.streaming.stats import append_to_folder, operator_stats_stream, run_until_caught_up
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -234,3 +235,24 @@ def test_strict_job_stops_at_the_first_bad_record(spark, sf001):
     # The failing micro-batch held every record, so no window reached the tables.
     want = Counter(k + (v,) for k, v in jm.snapshot(sf001).items())
     assert spark_rows(got.drop("job_error")) == want
+
+
+def test_stream_drops_changes_for_closed_windows_only(spark):
+    # A made-up change log for one key, one file per arrival, all activations.
+    arrivals = ["18:06:30", "18:06:05", "18:07:00", "18:07:01", "18:06:10", "18:06:20", "18:10:00"]
+    work = work_dir(spark, "test-late-data")
+    schema = pa.schema([("task_no", pa.string()), ("status", pa.int8()), ("operator", pa.string()),
+                        ("department", pa.int32()), ("active", pa.bool_()), ("change_dt", pa.timestamp("us"))])
+    source = tempfile.mkdtemp(prefix="taskpulse-late-")
+    os.makedirs(os.path.join(source, "task_changes.parquet"))
+    for i, hhmmss in enumerate(arrivals):
+        row = {"task_no": f"T{i}", "status": 1, "operator": "u1", "department": 10, "active": True,
+               "change_dt": dt.datetime.fromisoformat(f"2024-08-08 {hhmmss}")}
+        pq.write_table(pa.Table.from_pylist([row], schema=schema),
+                       os.path.join(source, "task_changes.parquet", f"part-{i}.parquet"))
+        stream = operator_stats_stream(read_archive_stream(spark, source))
+        run_until_caught_up(append_to_folder(stream, f"{work}/windows", f"{work}/checkpoint"))
+    got = spark_rows(spark.read.parquet(f"{work}/windows").select("window_start", "operator", "status", "count"))
+    # 18:06 keeps the on-time row and the row behind the watermark while its window was open;
+    # the 18:06 rows after 18:07:01 arrived too late; 18:10 stays open.
+    assert got == Counter({(_t("18:06"), "u1", 1, 2): 1, (_t("18:07"), "u1", 1, 2): 1})
