@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from taskpulse.config import stream_partitions
 from taskpulse.operators.records import LOG_COLUMNS, check_records, decoded_fields
-from taskpulse.schema import RECORD_KEY
 from taskpulse.sinks.folders import write_quarantine
 from taskpulse.streaming.stats import run_until_caught_up
 
@@ -20,12 +19,14 @@ def start_ingest(messages: DataFrame, table_dir: str, quarantine_dir: str, check
     Both outputs of a micro-batch are written to ``batch=<id>`` folders with
     overwrite, so a batch retried after a failure replaces its own earlier
     attempt and the checkpoint guarantees every record is landed once.
-    Copies of a record within a micro-batch are collapsed.
+    Copies of a record within a micro-batch are exact, and collapse.
     """
     checked = check_records(messages, keep=LOG_COLUMNS + ["value"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates(RECORD_KEY).persist()
+        # Only rejected records keep their payload bytes, so the cached batch is narrow.
+        narrow = batch.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+        batch = narrow.distinct().persist()
         try:
             valid = batch.where(F.col("reject_reason").isNull()).select(*LOG_COLUMNS, *decoded_fields())
             valid.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
