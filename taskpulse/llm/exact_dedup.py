@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskpulse.llm.store import saved
+from taskpulse.llm.store import keep_rows, saved, text_hash
 
 BLOCK_BYTES = 16_384
 
@@ -28,8 +28,8 @@ def normalised(text: str | Column) -> Column:
 
 
 def name_texts(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """One line per row of ``docs``: ``doc_id``, ``row`` (unique), ``text_sha256``, and ``level`` and ``name``, the text's identity."""
-    bodies = docs.select("doc_id", F.encode(normalised(text), "UTF-8").alias("body"))
+    """One line per row of ``docs``: ``level`` and ``name`` are the text's identity, ``row`` is unique."""
+    bodies = docs.select("doc_id", text_hash(text).alias("text_hash"), F.encode(normalised(text), "UTF-8").alias("body"))
     last = F.greatest(F.lit(0), F.floor((F.length("body") - 1) / block_bytes).cast("int"))
     blocks = F.transform(F.sequence(F.lit(0), last), lambda k: F.substring(F.col("body"), k * block_bytes + 1, F.lit(block_bytes)))
 
@@ -42,7 +42,7 @@ def name_texts(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYT
         numbers = saved(contents.sortWithinPartitions("hash").withColumn("name", F.monotonically_increasing_id()), "names")
         if numbers.where("contents > 1").isEmpty():
             break
-    texts = saved(bodies.select("doc_id", F.monotonically_increasing_id().alias("row"), F.sha2("body", 256).alias("text_sha256"),
+    texts = saved(bodies.select("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"), F.sha2("body", 256).alias("text_sha256"),
                                 F.transform(blocks, hashed).alias("hashes")), "texts")
     current = saved(texts.select("row", F.size("hashes").alias("left"), F.posexplode("hashes").alias("place", "hash"))
                     .join(numbers, "hash").select("row", "left", "place", "name"), "names")
@@ -61,7 +61,7 @@ def name_texts(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYT
 
 
 def find_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One line per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+    """One line per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``text_hash``.
 
     Of equal texts, the row with the smallest ``doc_id`` is kept; rows without
     an id come last, and of rows that repeat an id one is kept.  Null and
@@ -71,18 +71,11 @@ def find_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     groups = saved(named.groupBy("level", "name").agg(first.alias("first"), F.count("*").alias("group_size")), "groups")
     return named.join(groups, ["level", "name"]).select(
-        "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
+        "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256", "text_hash")
 
 
 def drop_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`find_duplicates` keeps, with all their columns."""
-    found = saved(find_duplicates(docs, text).select("doc_id", "text_sha256", "kept"), "duplicates")
-    own = F.struct(F.col("doc_id"), F.sha2(F.encode(normalised(text), "UTF-8"), 256)).alias("key")
-    lines = docs.select(own, F.struct("*").alias("row"))
-    keys = found.groupBy(F.struct("doc_id", "text_sha256").alias("key")).agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("kept")
-    keys = saved(keys, "kept")
-    once = lines.join(keys.where("n = 1"), "key", "left_semi").select("row.*")
-    again = keys.where("n > 1")
-    if again.isEmpty():
-        return once
-    return once.unionByName(lines.join(again, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row.*"))
+    found = find_duplicates(docs, text)
+    return keep_rows(docs, found.groupBy("doc_id", "text_hash").agg(
+        F.max("kept").alias("kept"), (F.count("*") > 1).alias("repeated")).where("kept"), text)

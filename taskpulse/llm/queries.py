@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskpulse.llm import exact_dedup, language, sharding
+from taskpulse.llm import decontaminate, exact_dedup, language, near_dedup, sharding
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,4 +35,15 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and whether it stays."""
-    return exact_dedup.find_duplicates(table(spark, data_dir, "documents"))
+    return exact_dedup.find_duplicates(table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, and which."""
+    marked = decontaminate.mark_leaks(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", (F.size("leaked_items") > 0).alias("contaminated"), "leaked_items")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles are at least 80 % alike."""
+    return near_dedup.group_near_duplicates(table(spark, data_dir, "documents"), size=4, percent=80).drop("text_hash")
