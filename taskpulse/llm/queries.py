@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskpulse.llm import decontaminate, exact_dedup, language, near_dedup, sharding
+from taskpulse.config import work_dir
+from taskpulse.llm import decontaminate, exact_dedup, extract, language, near_dedup, page_samples, segmentation, sharding, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +50,27 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles are at least 80 % alike."""
     return near_dedup.group_near_duplicates(table(spark, data_dir, "documents"), size=4, percent=80).drop("text_hash")
+
+
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model trained on labelled sample pages."""
+    model = extract.TreeModel(page_samples.labelled_pages())
+    found = extract.extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"), model)
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Write all pages as WARC files, and list the records that are read back from them."""
+    folder = work_dir(spark, "warc")
+    manifest = warc.write_archives(table(spark, data_dir, "pages"), folder, date)
+    return warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def piece_model(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sample_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct random segmentations of every document into vocabulary pieces."""
+    return segmentation.sample_segmentations(table(spark, data_dir, "documents"), piece_model())
