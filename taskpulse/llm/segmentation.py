@@ -24,89 +24,108 @@ from pyspark.sql import functions as F
 from taskpulse.llm.words import SLICE_BYTES, mix
 
 SPACE = "▁"
-MAX_STATES = 2_000_000  # states of known words that a worker holds at once
 #: No piece has a space mark behind another letter, so segmentations of these units are independent.
 _UNITS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _STEP, _UNIT_STEP = 0x9E3779B97F4A7C15, np.uint64(0xD1B54A32D192ED03)
 
 
+class Vocabulary:
+    """The pieces of a SentencePiece model with byte fallback; a piece's weight falls with its rank."""
+
+    def __init__(self, model: str):
+        codec = sentencepiece.SentencePieceProcessor(model_file=model)
+        names = [codec.id_to_piece(k) for k in range(codec.get_piece_size())]
+        plain = [k for k in range(len(names)) if not (codec.IsControl(k) or codec.IsUnknown(k) or codec.IsUnused(k))]
+        self.log_weights = -np.log(np.arange(len(names)) + 2.0) - math.log(math.log(len(names)))
+        self.byte_ids = np.zeros(256, np.int64)
+        self.contents = [b""] * len(names)
+        openings: dict[int, int] = {}  # hash of each piece and of what pieces begin with: id, or -1
+        for k in plain:
+            if codec.IsByte(k):
+                self.contents[k] = bytes([int(names[k][3:5], 16)])
+                self.byte_ids[self.contents[k][0]] = k
+                continue
+            self.contents[k], known = names[k].encode().replace(SPACE.encode(), b" "), 0
+            for letter in names[k]:
+                known = int(_longer(np.array([known], np.uint64), np.array([ord(letter)]))[0])
+                openings.setdefault(known, -1)
+            openings[known] = k
+        self.hashes = np.array(sorted(openings), np.uint64)
+        self.pieces = np.array([openings[x] for x in self.hashes.tolist()])
+
+    def decode(self, ids: list[int]) -> str:
+        """The text that ids stand for, without the space that every text is given in front."""
+        return b"".join(map(self.contents.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+def _longer(hashes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    return mix(hashes * np.uint64(0x9FB21C651E98DF25) + letters.astype(np.uint64) + np.uint64(1))
+
+
 class Lattice:
-    """The pieces that may follow at every position of every word seen, with their probabilities.
+    """All pieces that may follow at every letter of some words, with their probabilities.
 
-    A piece's weight falls with its rank in the vocabulary.  What no piece
-    covers is spelt in bytes.
+    States are letters, sorted by how many lie behind them in the word.  What
+    no piece covers is spelt in bytes; such an edge has the letter, negated, as its id.
     """
 
-    def __init__(self, model: str):
-        self.codec = sentencepiece.SentencePieceProcessor(model_file=model)
-        special = self.codec.IsControl, self.codec.IsUnknown, self.codec.IsUnused
-        plain = [k for k in range(self.codec.get_piece_size()) if not any(f(k) for f in special)]
-        self.byte_ids = {int(self.codec.id_to_piece(k)[3:5], 16): k for k in plain if self.codec.IsByte(k)}
-        self.pieces = {self.codec.id_to_piece(k): k for k in plain if not self.codec.IsByte(k)}
-        self.weights = {k: -math.log(k + 2) - math.log(math.log(len(plain) + 2)) for k in plain}
-        self.longest = max(map(len, self.pieces))
-        self.clear()
-
-    def clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.first_edge: list[int] = []
-        self.keys: list[float] = []  # state + cumulative probability
-        self.next: list[int] = []
-        self.ids: list[int] = []
-        self.chances: list[float] = []
-
-    def add(self, unit: str) -> int:
-        """The first state of a word."""
-        count, edges = len(unit), []
-        total = [0.0] * (count + 1)  # log weight of all ways from here to the end
-        for at in range(count - 1, -1, -1):
-            own = [(self.weights[k] + total[end], end, (k,)) for end in range(at + 1, min(count, at + self.longest) + 1)
-                   if (k := self.pieces.get(unit[at:end])) is not None]
-            if not own or own[0][1] != at + 1:
-                spelt = tuple(self.byte_ids[b] for b in unit[at].encode("utf-8", "replace"))
-                own.append((sum(self.weights[k] for k in spelt) + total[at + 1], at + 1, spelt))
-            top = max(x[0] for x in own)
-            total[at] = top + math.log(sum(math.exp(x[0] - top) for x in own))
-            edges.append([(math.exp(x[0] - total[at]), *x[1:]) for x in own])
-        edges.reverse()
-        start = len(self.first_edge)
-        state_of, extra = [start + k for k in range(count)] + [-1], start + count
-        later: list[tuple[int, int, int]] = []  # further bytes of a letter: state, next state, id
-        for at, own in enumerate(edges):
-            self.first_edge.append(len(self.keys))
-            below, whole = 0.0, sum(x[0] for x in own)
-            for number, (chance, end, ids) in enumerate(own):
-                below += chance / whole
-                target = state_of[end]
-                for k in reversed(ids[1:]):
-                    later.append((extra, target, k))
-                    target, extra = extra, extra + 1
-                self._edge(start + at + (1.0 if number == len(own) - 1 else min(below, 1.0)), target, ids[0], chance / whole)
-        for state, target, k in later:
-            self.first_edge.append(len(self.keys))
-            self._edge(state + 1.0, target, k, 1.0)
-        self.known[unit] = start
-        return start
-
-    def _edge(self, key: float, target: int, piece: int, chance: float) -> None:
-        self.keys.append(key)
-        self.next.append(target)
-        self.ids.append(piece)
-        self.chances.append(chance)
-
-    def freeze(self) -> None:
-        self.key_array, self.next_array = np.array(self.keys), np.array(self.next, np.int64)
-        self.id_array, self.log_array = np.array(self.ids, np.int32), np.log(np.array(self.chances))
+    def __init__(self, vocabulary: Vocabulary, words: list[str]):
+        letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        sizes = np.array([len(x) for x in words], np.int64)
+        ends, count = np.repeat(np.cumsum(sizes), sizes), len(letters)
+        left = ends - np.arange(count)
+        order = np.argsort(left, kind="stable")
+        state = np.empty(count + 1, np.int64)
+        state[order] = np.arange(count)
+        self.first_states = state[np.cumsum(sizes) - sizes]
+
+        at, hashes, size, found = np.arange(count), np.zeros(count, np.uint64), 0, []
+        covered = np.zeros(count, bool)
+        while len(at):
+            hashes = _longer(hashes, letters[at + size])
+            size += 1
+            place = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
+            goes_on = vocabulary.hashes[place] == hashes
+            at, hashes, ids = at[goes_on], hashes[goes_on], vocabulary.pieces[place[goes_on]]
+            found.append((at[ids >= 0], np.full((ids >= 0).sum(), size), ids[ids >= 0]))
+            if size == 1:
+                covered[found[0][0]] = True
+            goes_on = left[at] > size
+            at, hashes = at[goes_on], hashes[goes_on]
+        spelt = np.flatnonzero(~covered)
+        found.append((spelt, np.ones(len(spelt), np.int64), -letters[spelt]))
+        starts, lengths, ids = (np.concatenate(x) for x in zip(*found, strict=True))
+        weights = vocabulary.log_weights[np.maximum(ids, 0)]
+        for letter in np.unique(letters[spelt]).tolist():
+            weights[ids == -letter] = vocabulary.log_weights[vocabulary.byte_ids[list(chr(letter).encode("utf-8", "replace"))]].sum()
+
+        by_state = np.argsort(state[starts], kind="stable")
+        starts, lengths, self.ids, weights = starts[by_state], lengths[by_state], ids[by_state], weights[by_state]
+        self.states = state[starts]
+        self.next = np.where(left[starts] > lengths, state[np.minimum(starts + lengths, count)], -1)
+        self.first_edge = np.searchsorted(self.states, np.arange(count + 1))
+        total = np.zeros(count + 1)  # log weight of all ways from a state to the end of its word; the last entry is the end
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(left, minlength=1)[1:])))
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if low < high:
+                first, last = self.first_edge[low], self.first_edge[high]
+                ways, own = weights[first:last] + total[self.next[first:last]], self.first_edge[low:high] - first
+                top = np.maximum.reduceat(ways, own)
+                total[low:high] = top + np.log(np.add.reduceat(np.exp(ways - np.repeat(top, np.diff(np.append(own, last - first)))), own))
+        self.logs = weights + total[self.next] - total[self.states]
+        sums = np.concatenate(([0.0], np.cumsum(np.exp(self.logs))))
+        self.keys = self.states + np.minimum(sums[1:] - sums[self.first_edge[self.states]], 1.0)  # a state plus the probability up to here
+        self.keys[self.first_edge[1:] - 1] = np.arange(count) + 1.0
 
     def walk(self, states: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random way through each word: its edges, and the number of the first one of each word."""
         owners, found, active, step, states = [], [], np.arange(len(states)), 0, states.copy()
         while len(active):
             chance = uniform(seeds[active] + np.uint64(step * _STEP % (1 << 64)))
-            edges = np.searchsorted(self.key_array, states[active] + chance, "right")
+            edges = np.searchsorted(self.keys, states[active] + chance, "right")
             owners.append(active)
             found.append(edges)
-            states[active] = self.next_array[edges]
+            states[active] = self.next[edges]
             active, step = active[states[active] >= 0], step + 1
         if not owners:
             return np.zeros(0, np.int64), np.zeros(1, np.int64)
@@ -139,21 +158,21 @@ def draw(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], first: in
         else:
             # Leave the path at this piece: take another one there, end the word, and go on as drawn beforehand.
             owner = first + int(np.searchsorted(path[1], at, "right")) - 1
-            state = math.ceil(lattice.keys[barred[0]]) - 1
-            own = np.arange(lattice.first_edge[state], lattice.first_edge[state + 1] if state + 1 < len(lattice.first_edge) else len(lattice.keys))
+            state = lattice.states[barred[0]]
+            own = np.arange(lattice.first_edge[state], lattice.first_edge[state + 1])
             own = own[~np.isin(own, barred)]
-            weights = np.exp(lattice.log_array[own])
+            weights = np.exp(lattice.logs[own])
             taken = [int(own[min(np.searchsorted(np.cumsum(weights), rng.random() * weights.sum(), "right"), len(own) - 1)])]
             while (state := lattice.next[taken[-1]]) >= 0:
-                taken.append(int(np.searchsorted(lattice.key_array, state + rng.random(), "right")))
+                taken.append(int(np.searchsorted(lattice.keys, state + rng.random(), "right")))
             path = np.concatenate((path[0][:at], taken, edges[bounds[owner + 1]:bounds[last]]))
-        logs = lattice.log_array[path]
+        logs = lattice.logs[path]
         found.append((path, float(logs.sum()), time))
         # What is left of this subtree, by the piece at which a segmentation leaves the path.
         before = np.concatenate(([0.0], np.cumsum(logs[:-1])))[at:]
         rest = -np.expm1(logs[at:])
         if barred:
-            rest[0] -= np.exp(lattice.log_array[list(barred)]).sum()
+            rest[0] -= np.exp(lattice.logs[list(barred)]).sum()
         starts = _word_starts(lattice, path)
         with np.errstate(divide="ignore", over="ignore"):
             times = time + np.where(rest > 1e-12, rng.exponential(size=len(rest)) / np.maximum(rest, 1e-300) * np.exp(np.minimum(-before, 700.0)), np.inf)
@@ -165,7 +184,7 @@ def draw(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], first: in
 
 
 def _word_starts(lattice: Lattice, path: np.ndarray) -> np.ndarray:
-    return np.concatenate(([0], np.flatnonzero(lattice.next_array[path[:-1]] < 0) + 1))
+    return np.concatenate(([0], np.flatnonzero(lattice.next[path[:-1]] < 0) + 1))
 
 
 def _log_included(log: float, after: float) -> float:
@@ -176,8 +195,8 @@ def _log_included(log: float, after: float) -> float:
 
 
 @lru_cache(1)
-def _lattice(model: str) -> Lattice:
-    return Lattice(model)
+def _vocabulary(model: str) -> Vocabulary:
+    return Vocabulary(model)
 
 
 def sample_segmentations(docs: DataFrame, model: str, count: int = 2, text: str = "text", key: str = "doc_id", seed: int = 11) -> DataFrame:
@@ -193,14 +212,14 @@ def sample_segmentations(docs: DataFrame, model: str, count: int = 2, text: str
     name = model.rsplit("/", 1)[-1]
 
     def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(SparkFiles.get(name))
+        vocabulary = _vocabulary(SparkFiles.get(name))
         for batch in batches:
             keys, seeds, texts = (batch.column(k) for k in range(3))
             held = begin = 0
             for end in range(1, len(batch) + 1):
                 held += len(texts[end - 1].as_buffer() or b"") if texts[end - 1].is_valid else 0
                 if held >= SLICE_BYTES // 2 or end == len(batch):
-                    yield _sample(lattice, keys.slice(begin, end - begin), seeds.slice(begin, end - begin).to_pylist(), texts.slice(begin, end - begin).to_pylist(), count)
+                    yield _sample(vocabulary, keys.slice(begin, end - begin), seeds.slice(begin, end - begin).to_pylist(), texts.slice(begin, end - begin).to_pylist(), count)
                     begin, held = end, 0
 
     kind = docs.schema[key].dataType.simpleString()
@@ -208,28 +227,38 @@ def sample_segmentations(docs: DataFrame, model: str, count: int = 2, text: str
         sample, f"doc_id {kind}, sample int, ids array<int>, log_prob double, log_inclusion double, decoded boolean")
 
 
-def _sample(lattice: Lattice, keys: pa.Array, seeds: list[int], texts: list[str | None], count: int) -> pa.RecordBatch:
-    if len(lattice.first_edge) > MAX_STATES:
-        lattice.clear()
-    states, bounds = [], [0]
+def _sample(vocabulary: Vocabulary, keys: pa.Array, seeds: list[int], texts: list[str | None], count: int) -> pa.RecordBatch:
+    known: dict[str, int] = {}
+    units, bounds = [], [0]
     for text in texts:
-        known, units = lattice.known, _UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else ()
-        states += [known[x] if x in known else lattice.add(x) for x in units]
-        bounds.append(len(states))
-    lattice.freeze()
-    sizes = np.diff(bounds)
-    own = np.repeat(np.array(seeds, np.int64).view(np.uint64), sizes) + (np.arange(len(states)) - np.repeat(bounds[:-1], sizes)).astype(np.uint64) * _UNIT_STEP
-    walks = [lattice.walk(np.array(states, np.int64), mix(own + np.uint64(k))) for k in range(count)]
-    rows, numbers, ids, logs, included = [], [], [], [], []
-    for row in range(len(texts)):
+        units += [known.setdefault(x, len(known)) for x in (_UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else ())]
+        bounds.append(len(units))
+    lattice = Lattice(vocabulary, list(known))
+    states, sizes = lattice.first_states[np.array(units, np.int64)], np.diff(bounds)
+    own = np.repeat(np.array(seeds, np.int64).view(np.uint64), sizes) + (np.arange(len(units)) - np.repeat(bounds[:-1], sizes)).astype(np.uint64) * _UNIT_STEP
+    walks = [lattice.walk(states, mix(own + np.uint64(k))) for k in range(count)]
+    rows, numbers, ids, logs, included, decoded = [], [], [], [], [], []
+    for row, text in enumerate(texts):
         for number, (path, log, inclusion) in enumerate(draw(lattice, walks, bounds[row], bounds[row + 1], seeds[row] & (1 << 63) - 1, count)):
             rows.append(row)
             numbers.append(number)
-            ids.append(lattice.id_array[path])
+            ids.append(_spelt_out(vocabulary, lattice.ids[path]))
             logs.append(log)
             included.append(inclusion)
-    decoded = [lattice.codec.decode(x.tolist()) == (texts[row] or "") for row, x in zip(rows, ids, strict=True)]
+            decoded.append(vocabulary.decode(ids[-1].tolist()) == (text or ""))
     offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32), pa.int32()))
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int64)).cast(pa.int32()))
     return pa.RecordBatch.from_arrays([keys.take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), lists, pa.array(logs, pa.float64()), pa.array(included, pa.float64()),
                                        pa.array(decoded, pa.bool_())], ["doc_id", "sample", "ids", "log_prob", "log_inclusion", "decoded"])
+
+
+def _spelt_out(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
+    """Ids with every letter that no piece covers as the ids of its bytes."""
+    odd = np.flatnonzero(ids < 0)
+    if not len(odd):
+        return ids
+    parts, before = [], 0
+    for k in odd.tolist():
+        parts += [ids[before:k], vocabulary.byte_ids[list(chr(-ids[k]).encode("utf-8", "replace"))]]
+        before = k + 1
+    return np.concatenate((*parts, ids[before:]))
