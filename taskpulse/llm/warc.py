@@ -62,11 +62,12 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
     once the manifest lists them, so tasks may fail and run again.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", body.alias("payload"), F.sha1(body).alias("digest"))
-    first = saved(rows.select("digest", "page_id").groupBy("digest").agg(F.min("page_id").alias("first_id")), "payloads")
-    dated = rows.join(first, "digest").select(
-        "page_id", "url", "payload", "first_id",
-        (~F.col("page_id").eqNullSafe(F.col("first_id")) & (F.length("payload") >= least_revisit_bytes)).alias("revisit"))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.sha1(body).alias("digest"), "url", body.alias("payload"))
+    ids = saved(rows.select("page_id", "digest", (F.length("payload") >= least_revisit_bytes).alias("may_revisit")), "payloads")
+    first = saved(ids.where("may_revisit").groupBy("digest").agg(F.min("page_id").alias("first_id")), "payloads")
+    # Which pages are revisits travels beside the pages and sorts before them, so that payloads are moved once.
+    revisits = ids.where("may_revisit").join(first, "digest").where("not page_id <=> first_id").select("page_id", "digest", "first_id").distinct()
+    dated = rows.withColumn("first_id", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _file_system(folder)
@@ -83,12 +84,17 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
                 store.delete_file(temporary)
             return pa.RecordBatch.from_pydict({"file": [name], "records": [count], "bytes": [size]})
 
+        revisit = None  # of the rows that follow: id, digest, id of the response
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for page_id, digest, url, payload, first_id in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if payload is None:
+                    revisit = page_id, digest, first_id
+                    continue
+                again = revisit is not None and revisit[:2] == (page_id, digest)
                 if stream is None:
                     temporary, count, size = f"{root}/.{part:06d}-{number:05d}-{uuid.uuid4().hex}.tmp", 0, 0
                     stream = store.open_output_stream(temporary, compression=None)
-                packed = gzip.compress(record(*row, date), 6, mtime=0)
+                packed = gzip.compress(record(page_id, url, payload, revisit[2] if again else None, again, date), 6, mtime=0)
                 stream.write(packed)
                 count, size = count + 1, size + len(packed)
                 if size >= file_bytes:
@@ -97,8 +103,8 @@ def write_archives(pages: DataFrame, folder: str, date: str, file_bytes: int = F
         if stream is not None:
             yield close()
 
-    ordered = dated.repartitionByRange(F.col("page_id").asc_nulls_last(), F.xxhash64("url", "payload")).sortWithinPartitions(
-        F.col("page_id").asc_nulls_last(), "url", "payload")
+    order = F.col("page_id").asc_nulls_last(), F.col("digest")
+    ordered = dated.repartitionByRange(*order).sortWithinPartitions(*order, F.col("payload").isNotNull(), "url")
     return saved(ordered.mapInArrow(write, "file string, records long, bytes long"), "manifest")
 
 
