@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.config import work_dir
-from taskpulse.llm import decontaminate, exact_dedup, extract, language, near_dedup, page_samples, segmentation, sharding, warc
+from taskpulse.llm import decontaminate, exact_dedup, extract, language, near_dedup, page_samples, phrases, segmentation, sharding, suffixes, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,15 @@ def piece_model(folder: str | None = None) -> str:
 def sample_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct random segmentations of every document into vocabulary pieces."""
     return segmentation.sample_segmentations(table(spark, data_dir, "documents"), piece_model())
+
+
+def remove_repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word phrases that occur earlier."""
+    found = phrases.remove_repeated_phrases(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("kept", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier documents."""
+    found = suffixes.remove_repeated_strings(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
