@@ -62,5 +62,5 @@ def remove_repeated_phrases(docs: DataFrame, size: int = PHRASE_WORDS) -> DataFr
     text has no words.  Rows without an id come last; rows that repeat an id and
     text do not count as earlier than each other.
     """
-    kind = Kind(by_word=True, size=size, seed=max(1, min(3, size)), by_start=True, solve=_locate)
+    kind = Kind(by_word=True, size=size, seed=max(1, size * 3 // 10), by_start=True, solve=_locate)
     return find_repeats(docs, kind, _kept_words, "kept string, n_words long, n_removed long")

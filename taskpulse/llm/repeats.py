@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from taskpulse.llm import words
 from taskpulse.llm.store import text_hash
 
-PART_BYTES = 1 << 23
+PART_BYTES = 1 << 22
+BUCKETS_PER_PART = 2
 _PACKED = "part int, bucket int, packed binary"
 _NO_ID = np.iinfo(np.int64).max
 
@@ -48,6 +49,7 @@ class Runs(NamedTuple):
     high: np.ndarray
     seed: np.ndarray
     content: np.ndarray  # hash of all units
+    again: np.ndarray  # whether the hash may occur again in the same row
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,7 +68,8 @@ def _runs_of(data: np.ndarray, offsets: np.ndarray, kind: Kind) -> Runs | None:
         starts, ends, bounds, units = np.arange(len(data)), np.arange(1, len(data) + 1), offsets, words.mix(data.astype(np.uint64) + np.uint64(7))
     if len(units) < kind.size:
         return None
-    least = _least(words.hash_windows(units, kind.seed), kind.size - kind.seed + 1)
+    seeds = words.hash_windows(units, kind.seed)
+    least = _least(seeds, kind.size - kind.seed + 1)
     rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(least)]
     valid = np.arange(len(least)) + kind.size <= bounds[rows + 1]
     new = valid.copy()
@@ -79,7 +82,11 @@ def _runs_of(data: np.ndarray, offsets: np.ndarray, kind: Kind) -> Runs | None:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(units * words.powers(len(units)), dtype=np.uint64)))
     content = words.mix((sums[last] - sums[first]) * words.powers(len(units), inverse=True)[first]) + count.astype(np.uint64)
     row = rows[first]
-    return Runs(row, first - bounds[row], count, starts[first] - offsets[row], ends[last - 1] - offsets[row], least[first], content)
+    again = np.zeros(len(first), bool)
+    if kind.by_start:
+        values, counts = np.unique(seeds, return_counts=True)
+        again = np.isin(least[first], values[counts > 1])
+    return Runs(row, first - bounds[row], count, starts[first] - offsets[row], ends[last - 1] - offsets[row], least[first], content, again)
 
 
 def _part(table: pa.Table, kind: Kind) -> tuple[pa.Table, np.ndarray, Runs]:
@@ -90,7 +97,7 @@ def _part(table: pa.Table, kind: Kind) -> tuple[pa.Table, np.ndarray, Runs]:
     for first, _, data, offsets in words.slices(table.column("text")):
         if (runs := _runs_of(data, offsets, kind)) is not None:
             found.append(runs._replace(row=runs.row + first))
-    return table, ids, Runs(*(np.concatenate(x) for x in zip(*found, strict=True))) if found else Runs(*(np.zeros(0, np.int64),) * 5, *(np.zeros(0, np.uint64),) * 2)
+    return table, ids, Runs(*(np.concatenate(x) for x in zip(*found, strict=True))) if found else Runs(*(np.zeros(0, np.int64),) * 5, *(np.zeros(0, np.uint64),) * 2, np.zeros(0, bool))
 
 
 def _first_equal(runs: Runs) -> np.ndarray:
@@ -129,13 +136,12 @@ def find_repeats(docs: DataFrame, kind: Kind, finish: Callable, result: str, tex
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // PART_BYTES))
     rows = rows.select(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(parts)).cast("int").alias("part"), "*")
-    bucket_of = lambda seeds: (seeds % np.uint64(parts)).astype(np.int64)
+    bucket_of = lambda seeds: (seeds % np.uint64(parts * BUCKETS_PER_PART)).astype(np.int64)
     short = lambda seeds: (seeds >> np.uint64(32)).astype(np.uint32)
 
     def seeds_of(key: tuple, table: pa.Table) -> pa.Table:
         runs = _part(table, kind)[2]
-        # A run longer than this has its smallest hash at several places, so windows may repeat within it.
-        seeds, counts = np.unique(np.concatenate((runs.seed, runs.seed[runs.count > kind.size - kind.seed + 1])), return_counts=True)
+        seeds, counts = np.unique(np.concatenate((runs.seed, runs.seed[runs.again])), return_counts=True)
         return _pack(key[0].as_py(), bucket_of(seeds), [short(seeds), (counts > 1).astype(np.uint8)], to_part=False)
 
     def recurring(key: tuple, table: pa.Table) -> pa.Table:
@@ -162,18 +168,18 @@ def find_repeats(docs: DataFrame, kind: Kind, finish: Callable, result: str, tex
         packed = []
         for own in pieces.values():
             k = np.array([x for x, _ in own])
-            head = [np.array([len(k)]), k, ids[runs.row[k]], runs.start[k], np.array([len(x) for _, x in own])]
-            packed.append(np.concatenate(head).astype(np.int64).tobytes() + b"".join(x for _, x in own))
+            head = (np.array([len(k)], "i8"), ids[runs.row[k]], k.astype("u4"), runs.start[k].astype("u4"), np.array([len(x) for _, x in own], "u4"))
+            packed.append(b"".join((*(x.tobytes() for x in head), *(x for _, x in own))))
         return pa.table({"part": pa.array([key[0].as_py()] * len(packed), pa.int32()), "bucket": pa.array(list(pieces), pa.int32()), "packed": pa.array(packed, pa.binary())})
 
     def solved(key: tuple, table: pa.Table) -> pa.Table:
         numbers, ids, starts, sizes, bodies, owners = [], [], [], [], [], []
         for part, packed in zip(table.column("part").to_pylist(), table.column("packed").to_pylist(), strict=True):
-            count = int(np.frombuffer(packed, np.int64, 1)[0])
-            head = np.frombuffer(packed, np.int64, 4 * count, 8).reshape(4, count)
-            for into, own in zip((numbers, ids, starts, sizes), head, strict=True):
-                into.append(own)
-            bodies.append(np.frombuffer(packed, np.uint8, offset=8 + 32 * count))
+            count = int(np.frombuffer(packed, "i8", 1)[0])
+            ids.append(np.frombuffer(packed, "i8", count, 8))
+            for into, own in zip((numbers, starts, sizes), np.frombuffer(packed, "u4", 3 * count, 8 + 8 * count).reshape(3, count), strict=True):
+                into.append(own.astype(np.int64))
+            bodies.append(np.frombuffer(packed, np.uint8, offset=8 + 20 * count))
             owners.append(np.full(count, part))
         offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
         snippet, window = kind.solve(np.concatenate(bodies), offsets, np.concatenate(ids), np.concatenate(starts), kind.size)

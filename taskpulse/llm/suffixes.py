@@ -103,7 +103,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, size: int) -> np.ndarra
 def _locate(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Which windows of the snippets also start in a document with a smaller id."""
     owner = np.repeat(np.arange(len(ids)), np.diff(offsets))
-    text = data.astype(np.int64) + 1
+    text = data.astype(np.int16) + np.int16(1)
     order = suffix_array(text, size)
     shared = common_prefixes(text, order, size)[order]
     group = np.cumsum(shared < size)
@@ -131,5 +131,5 @@ def remove_repeated_strings(docs: DataFrame, size: int = STRING_BYTES) -> DataFr
     null text is empty.  Rows without an id come last, and rows with the same id
     do not count against each other.
     """
-    kind = Kind(by_word=False, size=size, seed=max(1, min(8, size)), by_start=False, solve=_locate)
+    kind = Kind(by_word=False, size=size, seed=max(1, size // 2), by_start=False, solve=_locate)
     return find_repeats(docs, kind, _kept_bytes, "kept binary, n_bytes long, n_removed long, n_spans long")
