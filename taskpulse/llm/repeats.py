@@ -183,16 +183,23 @@ def find_repeats(docs: DataFrame, kind: Kind, finish: Callable, result: str, tex
             owners.append(np.full(count, part))
         offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
         snippet, window = kind.solve(np.concatenate(bodies), offsets, np.concatenate(ids), np.concatenate(starts), kind.size)
-        return _pack(key[0].as_py(), np.concatenate(owners)[snippet], [np.concatenate(numbers)[snippet].astype(np.uint32), window.astype(np.uint32)], to_part=True)
+        by = np.lexsort((window, snippet))
+        snippet, window = snippet[by], window[by]
+        joined = (snippet[1:] == snippet[:-1]) & (window[1:] == window[:-1] + 1)
+        first, last = np.flatnonzero(np.append(True, ~joined)[:len(by)]), np.flatnonzero(np.append(~joined, True)[:len(by)])
+        return _pack(key[0].as_py(), np.concatenate(owners)[snippet[first]], [
+            x.astype(np.uint32) for x in (np.concatenate(numbers)[snippet[first]], window[first], window[last] + 1)], to_part=True)
 
     def finished(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         table, ids, runs = _part(left, kind)
         first = _first_equal(runs)
         bounds = np.concatenate(([0], np.cumsum(runs.count)))
-        repeated = np.zeros(bounds[-1], bool)
+        change = np.zeros(bounds[-1] + 1, np.int32)
         for packed in right.column("packed").to_pylist():
-            number, window = _unpack(packed, "u4 u4")
-            repeated[bounds[number] + window] = True
+            number, begin, end = _unpack(packed, "u4 u4 u4")
+            np.add.at(change, bounds[number] + begin, 1)
+            np.add.at(change, bounds[number] + end, -1)
+        repeated = np.cumsum(change[:-1]) > 0
         # A run that has been seen in this part before is repeated as a whole, or else shares what was found for the first.
         own, before = ids[runs.row], ids[runs.row[first]]
         whole = (own > before) | (kind.by_start & (own == before) & (runs.start > runs.start[first]))

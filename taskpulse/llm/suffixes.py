@@ -20,11 +20,21 @@ def _place(order: np.ndarray, slots: np.ndarray, letters: np.ndarray, found: np.
     slots += step * counts
 
 
+def _packed(text: np.ndarray, width: int, beyond: int) -> np.ndarray:
+    """The ``width`` (at most 7) letters from each place on as one number, with ``beyond`` places after the end."""
+    padded = np.concatenate((text, np.zeros(beyond + width, text.dtype))).astype(np.uint64)
+    packed = np.zeros(len(text) + beyond, np.uint64)
+    for k in range(width):
+        packed *= np.uint64(257)
+        packed += padded[k:k + len(packed)]
+    return packed
+
+
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes of ``text`` (letters from 1 to 256) in the order of their first ``depth`` letters or more.
 
     Suffixes are classified as smaller or larger than the next one.  Those
-    that begin a stretch of smaller ones are sorted, eight letters at a time and
+    that begin a stretch of smaller ones are sorted, seven letters at a time and
     only as long as they tie; all others follow from them in two passes over
     the buckets of first letters, each taking a bucket's suffixes together.
     """
@@ -34,15 +44,13 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     smaller = np.repeat(smaller, np.diff(np.concatenate(([-1], ends))))
     begins = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
 
-    padded = np.concatenate((text, np.zeros(depth + 16, text.dtype))).astype(np.uint64)
+    packed = _packed(text, 7, depth + 7)
     ranks = np.zeros(len(begins), np.int64)
     tied = np.arange(len(begins))
     for at in range(0, depth, 7):
         if not len(tied):
             break
-        key = np.zeros(len(tied), np.uint64)
-        for k in range(7):
-            key = key * np.uint64(257) + padded[begins[tied] + at + k]
+        key = packed[begins[tied] + at]
         by = np.lexsort((key, ranks[tied]))
         old, key, own = ranks[tied][by], key[by], tied[by]
         fresh = np.concatenate(([True], (old[1:] != old[:-1]) | (key[1:] != key[:-1])))
@@ -89,14 +97,15 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, size: int) -> np.ndarray:
-    """In text order, how long a prefix each suffix shares with the one before it in ``order``; counted up to ``size``."""
-    padded = np.concatenate((text, np.zeros(size, text.dtype)))
-    before = np.full(len(text), -1)
+    """In text order, whether each suffix shares its first ``size`` letters with the one before it in ``order``."""
+    width = min(7, size)
+    packed, before = _packed(text, width, size), np.full(len(text), -1)
     before[order[1:]] = order[:-1]
-    shared, going = np.zeros(len(text), np.int64), np.flatnonzero(before >= 0)
-    for k in range(size):
-        going = going[padded[going + k] == padded[before[going] + k]]
-        shared[going] += 1
+    going = np.flatnonzero(before >= 0)
+    for at in [*range(0, size - width, width), size - width]:
+        going = going[packed[going + at] == packed[before[going] + at]]
+    shared = np.zeros(len(text), bool)
+    shared[going] = True
     return shared
 
 
@@ -106,7 +115,7 @@ def _locate(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, starts: np.n
     text = data.astype(np.int16) + np.int16(1)
     order = suffix_array(text, size)
     shared = common_prefixes(text, order, size)[order]
-    group = np.cumsum(shared < size)
+    group = np.cumsum(~shared)
     inside = order + size <= offsets[owner[order] + 1]
     order, group = order[inside], group[inside]
     own = ids[owner[order]]
