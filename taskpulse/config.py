@@ -6,7 +6,8 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults of the job: one-minute tumbling windows, 200 ms of allowed disorder.
 WINDOW_DURATION = "1 minute"
@@ -74,6 +75,16 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}{sep}taskpulse/{job}/{uuid.uuid4().hex}"
 
 
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing has been written there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local folder can be created with ``os``."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -52,13 +52,15 @@ def is_null_literal(value: str = "value") -> Column:
     return F.coalesce(payload_text(value) == F.lit("null"), F.lit(False))
 
 
-def _to_decimal(text: Column) -> Column:
-    return text.try_cast(T.DecimalType(38, 10))
+def _to_number(text: Column) -> Column:
+    """A number, quoted or not, of any size; other texts that a cast would take, such as ``NaN`` or ``1d``, give null."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), trimmed.try_cast("double"))
 
 
 def _integer_part(text: Column, target: T.DataType) -> Column:
     """Integer part of a JSON number or quoted number; null when out of range."""
-    return _to_decimal(text).try_cast(target)
+    return _to_number(text).try_cast(target)
 
 
 def _text_field(text: Column, payload: Column, name: str) -> Column:
@@ -81,7 +83,7 @@ def _status(text: Column) -> Column:
 
 
 def _active(text: Column) -> Column:
-    number = _to_decimal(text)
+    number = _to_number(text)
     return (F.when(text == F.lit("true"), F.lit(True))
             .when(text == F.lit("false"), F.lit(False))
             .when(number.isNotNull(), number != F.lit(0)))

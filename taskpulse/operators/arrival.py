@@ -21,7 +21,7 @@ Hot keys do not matter here: the order key is unique per record.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +30,7 @@ from taskpulse.config import WATERMARK_DELAY_MS, WINDOW_DURATION, checkpoint_roo
 from taskpulse.functions.timefn import local_to_instant
 
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
+_NEVER = np.iinfo(np.int64).min  # before every time in microseconds
 
 
 def _slices(df: DataFrame) -> int:
@@ -57,18 +58,15 @@ def prefix_max(records: DataFrame, value: str, order: list[str] | None = None, o
     schema = T.StructType(ranged.schema.fields + [T.StructField("_local", T.TimestampNTZType())])
 
     def scan(batches):
-        running = np.nan
-        for pdf in batches:
-            micros = pdf[value].astype("datetime64[us]").astype("int64").astype("float64")
-            micros[pdf[value].isna().to_numpy()] = np.nan
-            seen = np.fmax.accumulate(np.concatenate([[running], micros]))
-            before = seen[:-1]
+        running = _NEVER
+        for batch in batches:
+            micros = batch.column(batch.schema.get_field_index(value)).cast(pa.int64()).fill_null(_NEVER).to_numpy()
+            seen = np.maximum.accumulate(np.concatenate(([running], micros)))
             running = seen[-1]
-            local = pd.Series(before).where(~np.isnan(before))
-            pdf["_local"] = pd.to_datetime(local, unit="us")
-            yield pdf
+            local = pa.array(seen[:-1], mask=seen[:-1] == _NEVER).cast(pa.timestamp("us"))
+            yield pa.RecordBatch.from_arrays([*batch.columns, local], schema.fieldNames())
 
-    scanned = ranged.mapInPandas(scan, schema)
+    scanned = ranged.mapInArrow(scan, schema)
     joined = scanned.join(F.broadcast(carry), "_slice")
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_local", "_carry", "_slice")
 

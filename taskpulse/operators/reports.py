@@ -19,13 +19,12 @@ def hot_keys(changes: DataFrame, key: Column, min_share: float) -> DataFrame:
     """Keys whose changes make at least ``min_share`` of all changes.
 
     Counting per key aggregates map-side first, so a hot key costs one row
-    per task.  The total is a scalar subquery counting the same changes
-    (a scan with a partial count, no shuffle), and the threshold is compared
-    in integers, ``changes * q >= total * p`` for ``min_share = p / q``, so
+    per task.  The total is the sum of these counts, a scalar subquery, so
+    the changes are scanned once.  The threshold is compared in integers, ``changes * q >= total * p`` for ``min_share = p / q``, so
     a key at exactly the share is kept.
     """
     per_key = changes.groupBy(key).agg(F.count(F.lit(1)).alias("changes"))
-    total = changes.select(F.count(F.lit(1))).scalar()
+    total = per_key.select(F.sum("changes")).scalar()
     p, q = Fraction(str(min_share)).limit_denominator(1_000_000).as_integer_ratio()
     with_total = per_key.withColumn("_total", total)
     return (with_total.where(F.col("changes") * F.lit(q) >= F.col("_total") * F.lit(p))
@@ -94,16 +93,13 @@ def status_moves(changes: DataFrame) -> DataFrame:
     them without a join: ``from_status`` is the status left, ``to_status`` the
     status entered; a creation has no ``from_status`` and a closing no
     ``to_status``.  Exact repeated rows fall into the same group and count
-    once.  A group naming two different statuses on one side is not a single
-    move and is left out.  Changes without a task number cannot be paired.
+    once.  Several moves within one second are paired in the order
+    of their statuses, so 1 to 2 to 3 gives 1 to 2 and 2 to 3.  Changes without a task number cannot be paired.
     """
     status = F.col("status").cast("int")
     left = F.when(~F.col("active"), status)
     entered = F.when(F.col("active"), status)
     groups = changes.where(F.col("task_no").isNotNull()).groupBy("task_no", "change_dt").agg(
-        F.min(left).alias("from_lo"), F.max(left).alias("from_hi"),
-        F.min(entered).alias("to_lo"), F.max(entered).alias("to_hi"))
-    single = (F.col("from_lo").eqNullSafe(F.col("from_hi")) & F.col("to_lo").eqNullSafe(F.col("to_hi")))
-    moves = groups.where(single).select(
-        F.to_date("change_dt").alias("day"), F.col("from_lo").alias("from_status"), F.col("to_lo").alias("to_status"))
+        F.array_sort(F.collect_set(left)).alias("from_status"), F.array_sort(F.collect_set(entered)).alias("to_status"))
+    moves = groups.select(F.to_date("change_dt").alias("day"), F.inline(F.arrays_zip("from_status", "to_status")))
     return moves.groupBy("day", "from_status", "to_status").agg(F.count(F.lit(1)).alias("moves"))

@@ -92,8 +92,9 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     below = (records.join(broadcast_if_bounded(offsets.select(*keys, "committed_offset")), ["topic", "partition"])
              .where(F.col("offset") < F.col("committed_offset"))
              .groupBy(*keys).agg(F.count(F.lit(1)).alias("below")))
-    groups = offsets.select("group_id", "topic").distinct()
-    grid = (groups.join(per_partition, "topic")
+    # Every group has a row for every partition, also one that has only read other topics; both tables are small.
+    groups = offsets.select("group_id").distinct()
+    grid = (groups.crossJoin(per_partition)
             .join(offsets.select(*keys, "committed_offset"), keys, "left")
             .join(below, keys, "left"))
     return grid.select(
@@ -161,7 +162,7 @@ def json_field_map(value: F.Column) -> F.Column:
                 return None
             try:
                 obj = json.loads(bytes(b).decode("utf-8"), parse_int=Raw, parse_float=Raw, parse_constant=refuse)
-            except (UnicodeDecodeError, ValueError):
+            except (ValueError, RecursionError):
                 return None
             if not isinstance(obj, dict):
                 return None

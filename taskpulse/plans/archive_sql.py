@@ -217,15 +217,14 @@ FROM ({STATUS_WINDOW_TOTALS_SQL})
 STATUS_TRANSITION_COUNTS_SQL = f"""
 WITH groups AS (
   SELECT change_dt,
-         min(CASE WHEN NOT active THEN CAST(status AS INT) END) AS from_lo,
-         max(CASE WHEN NOT active THEN CAST(status AS INT) END) AS from_hi,
-         min(CASE WHEN active THEN CAST(status AS INT) END) AS to_lo,
-         max(CASE WHEN active THEN CAST(status AS INT) END) AS to_hi
+         coalesce(list_sort(list(DISTINCT CAST(status AS INT)) FILTER (WHERE NOT active)), []) AS departed,
+         coalesce(list_sort(list(DISTINCT CAST(status AS INT)) FILTER (WHERE active)), []) AS entered
   FROM task_changes WHERE {COUNTED} AND task_no IS NOT NULL
   GROUP BY task_no, change_dt
+), moves AS (
+  SELECT *, unnest(range(1, greatest(len(departed), len(entered)) + 1)) AS i FROM groups
 )
-SELECT CAST(change_dt AS DATE) AS day, from_lo AS from_status, to_lo AS to_status, count(*) AS moves
-FROM groups
-WHERE from_lo IS NOT DISTINCT FROM from_hi AND to_lo IS NOT DISTINCT FROM to_hi
+SELECT CAST(change_dt AS DATE) AS day, departed[i] AS from_status, entered[i] AS to_status, count(*) AS moves
+FROM moves
 GROUP BY ALL
 """

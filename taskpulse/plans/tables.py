@@ -190,7 +190,7 @@ def task_stats_resume_committed_offsets(spark: SparkSession, data_dir: str, grou
         stream = read_topic_stream(spark, kafka=kafka, starting_offsets=start)
     else:
         stream = pending_records(read_topic_stream(spark, data_dir), committed)
-    run_task_stats_job(stream, tables, f"{work}/checkpoint", f"{work}/quarantine", print_rows=0)
+    run_task_stats_job(stream, tables, f"{work}/checkpoint", f"{work}/quarantine", print_all=False)
     processed = pending_records(read_messages(spark, data_dir), committed)
     commit_positions(spark, data_dir, processed, group).write.mode("overwrite").parquet(f"{work}/consumer_offsets")
     return final_tables(spark, tables)

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taskpulse.config import existing_table
+
 _VERSION = re.compile(r"/version=(\d+)/")
 
 
@@ -36,10 +38,10 @@ def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     and the next merge writes over it.  When the writer's markers are
     switched off, the newest version is taken as it is.
     """
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
+    table = existing_table(spark, table_dir)
+    if table is None:
         return None
+    files = table.inputFiles()
     versions = sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))}, reverse=True)
     for version in versions:
         if _complete(spark, f"{table_dir.rstrip('/')}/version={version}"):
