@@ -43,7 +43,7 @@ def name_texts(docs: DataFrame, text: str = "text", block_bytes: int = BLOCK_BYT
         if numbers.where("contents > 1").isEmpty():
             break
     texts = saved(bodies.select("doc_id", "text_hash", F.monotonically_increasing_id().alias("row"), F.sha2("body", 256).alias("text_sha256"),
-                                F.transform(blocks, hashed).alias("hashes")), "texts")
+                                F.transform(blocks, lambda block: hashed(block)).alias("hashes")), "texts")
     current = saved(texts.select("row", F.size("hashes").alias("left"), F.posexplode("hashes").alias("place", "hash"))
                     .join(numbers, "hash").select("row", "left", "place", "name"), "names")
 

@@ -110,7 +110,7 @@ def _pack(part: int, groups: np.ndarray, columns: list[np.ndarray], to_part: boo
     """One row for each value of ``groups``, with its share of the columns."""
     order = np.argsort(groups, kind="stable")
     keys, begins = np.unique(groups[order], return_index=True)
-    packed = [b"".join(c[order[a:b]].tobytes() for c in columns) for a, b in zip(begins, [*begins[1:], len(order)], strict=True)]
+    packed = [b"".join(c[order[a:b]].tobytes() for c in columns) for a, b in zip(begins, np.append(begins, len(order))[1:], strict=True)]
     here, there = pa.array(np.full(len(keys), part, np.int32)), pa.array(keys.astype(np.int32))
     return pa.table({"part": there if to_part else here, "bucket": here if to_part else there, "packed": pa.array(packed, pa.binary())})
 
