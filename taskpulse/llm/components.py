@@ -12,20 +12,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest ``root`` that each ``node`` reaches by ``edges`` (``a``, ``b``: long).
 
     Nodes without an edge, and roots themselves, have no row.  Two steps take
-    turns until nothing changes: every node links its larger neighbours, then
-    itself and its smaller ones, to the smallest.  Each step moves one row per
-    edge, however many edges a node has.
+    turns until every node is linked to its root alone: every node links its
+    larger neighbours, then itself and its smaller ones, to the smallest.  Each
+    step moves one row per edge, however many edges a node has.
     """
-    current, before = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges"), None
-    while True:
+    current = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    while not _is_solved(current):
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "edges")
-        current = saved(both.where("b > a").join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "edges")
-        least = saved(current.groupBy("a").agg(F.min("b").alias("m")), "edges")
-        linked = current.join(least, "a")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        current = saved(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "edges")
+        linked = current.join(current.groupBy("a").agg(F.min("b").alias("m")), "a")
         current = saved(linked.select("a", F.col("m").alias("b")).unionByName(
             linked.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))).distinct(), "edges")
-        state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+    return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _is_solved(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour at most, and none if it is one itself."""
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(edges.select(F.col("b").alias("a"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up + down > 1").isEmpty()

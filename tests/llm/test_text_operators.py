@@ -14,6 +14,7 @@ import pytest
 
 from taskpulse.llm import (decontaminate, exact_dedup, extract, language, near_dedup, page_samples, phrases, repeats, segmentation, sharding,
                            suffixes, warc)
+from taskpulse.llm.components import connected_components
 
 SPACE = rb"[^\x20\x09-\x0D]+"
 
@@ -91,6 +92,18 @@ def test_near_duplicates(docs, none):
     assert near_dedup.group_near_duplicates(none).count() == 0
 
 
+def test_components_of_chains_stars_and_loops(spark):
+    chain = [(k * 37 % 101, (k + 1) * 37 % 101) for k in range(60)]
+    edges = [*chain, *((200, k) for k in range(201, 260)), (300, 301), (301, 302), (302, 300), (400, 400), (300, 301)]
+    least = {x: x for e in edges for x in e}
+    for _ in edges:
+        for a, b in edges:
+            least[a] = least[b] = min(least[a], least[b])
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted((k, v) for k, v in least.items() if k != v)
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 @pytest.fixture
 def small_parts(monkeypatch):
     monkeypatch.setattr(repeats, "PART_BYTES", 4000)
