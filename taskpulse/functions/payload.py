@@ -63,18 +63,40 @@ def _integer_part(text: Column, target: T.DataType) -> Column:
     return _to_number(text).try_cast(target)
 
 
+def _read_as(payload: Column, name: str, kind: str) -> Column:
+    """The top-level field if its JSON value is of this type, else null."""
+    return F.from_json(payload, f"`{name}` {kind}", {"allowSingleQuotes": "false"}).getField(name)
+
+
+def _is_composite_or_flag(text: Column, payload: Column, name: str) -> Column:
+    """Whether a field is a JSON boolean, object or array.
+
+    The all-text reading returns these as their JSON text, which a string could
+    also spell.  Only for such rare texts is the payload read once more.
+    """
+    return (F.when(text.isin("true", "false"), _read_as(payload, name, "boolean").isNotNull())
+            .when(text.startswith("{"), _read_as(payload, name, "map<string,string>").isNotNull())
+            .when(text.startswith("["), _read_as(payload, name, "array<string>").isNotNull())
+            .otherwise(F.lit(False)))
+
+
 def _text_field(text: Column, payload: Column, name: str) -> Column:
-    """A string field, or a number as its text; a JSON boolean, object or array gives null.
+    """A string field, or a number as it is written; a JSON boolean, object or array gives null.
 
-    The all-text reading returns booleans, objects and arrays as their JSON
-    text, which a string could also spell.  Only for such rare texts is the
-    raw payload checked for an unquoted value after the field name; an
-    escaped name inside another string cannot match, since its quotes carry
-    backslashes.
+    The all-text reading rewrites numbers with a fraction or an exponent, so
+    for texts that look like one the written form is taken from the payload.
     """
-    suspicious = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
-    unquoted = payload.rlike('"' + name + r'"\s*:\s*(true|false|\{|\[)')
-    return F.when(~suspicious, text).when(~unquoted, text)
+    number = _read_as(payload, name, "double")
+    written = F.regexp_extract_all(payload, F.lit(f'"{name}"' + r"\s*:\s*(-?\d[\d.eE+-]*)"), F.lit(1))
+    same = F.try_element_at(F.filter(written, lambda x: x.try_cast("double") == number), F.lit(-1))
+    return (F.when(text.rlike(r"^-?\d+\.\d+(E-?\d+)?\z"), F.coalesce(same, text))
+            .when(~_is_composite_or_flag(text, payload, name), text))
+
+
+def _string_field(text: Column, payload: Column, name: str) -> Column:
+    """A string field; any other JSON value gives null."""
+    number = F.when(_to_number(text).isNotNull(), _read_as(payload, name, "double").isNotNull()).otherwise(F.lit(False))
+    return F.when(~number & ~_is_composite_or_flag(text, payload, name), text)
 
 
 def _status(text: Column) -> Column:
@@ -96,8 +118,8 @@ def decode_payloads(records: DataFrame, value: str = "value", keep: list[str] |
     ``parsed`` is false for payloads that are not UTF-8 text starting with a
     JSON object (empty, truncated, single-quoted, arrays, invalid bytes); all
     six fields are null then.  Literal ``null`` payloads are not filtered
-    here; see :func:`is_null_literal`.  ``with_raw_time`` also keeps the
-    changeDt text as sent, as ``change_dt_raw``.
+    here; see :func:`is_null_literal`.  ``with_raw_time`` also keeps a
+    changeDt string as sent, as ``change_dt_raw``.
     """
     keep = list(records.columns) if keep is None else keep
     text = payload_text(value)
@@ -122,7 +144,7 @@ def decode_payloads(records: DataFrame, value: str = "value", keep: list[str] |
         _integer_part(field("department"), T.IntegerType()).alias("department"),
         _active(field("active")).alias("active"),
         parse_change_time(field("changeDt")).alias("change_dt"),
-        *([field("changeDt").alias("change_dt_raw")] if with_raw_time else []),
+        *([_string_field(field("changeDt"), F.col("_text"), "changeDt").alias("change_dt_raw")] if with_raw_time else []),
     )
 
 

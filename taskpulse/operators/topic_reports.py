@@ -28,8 +28,9 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     """Payloads delivered more than once: by retries at new offsets or repeated rows.
 
     Rows are grouped by a SHA-256 digest of the payload, so the shuffles move
-    32-byte digests instead of payloads of up to kilobytes; the payload bytes
-    are fetched afterwards for the duplicated digests only.
+    32-byte digests instead of payloads of up to kilobytes.  The payload bytes
+    are fetched afterwards from the first record of each repeated digest, so a
+    payload that makes up much of the topic is moved once.
     """
     keyed = messages.select(_digest().alias("digest"), *RECORD_KEY, "timestamp")
     per_record = keyed.groupBy("digest", *RECORD_KEY).agg(
@@ -37,13 +38,13 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     per_payload = per_record.groupBy("digest").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("n").cast("bigint").alias("rows"),
-        F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
+        F.min(F.struct("timestamp", "partition", "offset", "topic")).alias("first"),
     )
     repeated = per_payload.where((F.col("records") > 1) | (F.col("rows") > F.col("records")))
-    payloads = (messages.select(_digest().alias("digest"), "value")
-                .join(repeated.select("digest"), "digest", "left_semi")
+    payloads = (messages.select(*RECORD_KEY, _digest().alias("digest"), "value")
+                .join(repeated.select("digest", *[F.col(f"first.{c}").alias(c) for c in RECORD_KEY]), ["digest", *RECORD_KEY], "left_semi")
                 .dropDuplicates(["digest"]))
-    return repeated.join(payloads, "digest").select(
+    return repeated.join(payloads.select("digest", "value"), "digest").select(
         "value", "records", "rows",
         F.col("first.partition").alias("first_partition"),
         F.col("first.offset").alias("first_offset"),

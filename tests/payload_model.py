@@ -41,9 +41,20 @@ def _active(v):
     return None if d is None else d != 0
 
 
+class Written(float):
+    """A number with a fraction or an exponent that remembers how it is written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def _text(v):
     if isinstance(v, str):
         return v
+    if isinstance(v, Written):
+        return v.text
     if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
     return None
@@ -75,7 +86,7 @@ def load(value: bytes | None):
     if not text.startswith("{"):
         return None
     try:
-        obj, _ = json.JSONDecoder().raw_decode(text)
+        obj, _ = json.JSONDecoder(parse_float=Written).raw_decode(text)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None

@@ -45,11 +45,29 @@ def decode_one(spark, payload: bytes):
     (b'{"status":1,' + BASE.encode() + b'} trailing text', "parsed", True),
     (b'{"status":1,"taskNo":"T\xc3\xa9cnico","operator":"t\\u00e9","department":7,"active":true,'
      b'"changeDt":"2024-08-08 18:06:01"}', "operator", "té"),
+    (b'{"operator":500019569.0}', "operator", "500019569.0"),
+    (b'{"operator":1.50,"more":{"operator":2.5}}', "operator", "1.50"),
+    (b'{"operator":"1.50"}', "operator", "1.50"),
+    (b'{"taskNo":12e3}', "task_no", "12e3"),
+    (b'{"operator":"true","more":{"operator":true}}', "operator", "true"),
+    (b'{"operator":true}', "operator", None),
+    (b'{"operator":{"a":1}}', "operator", None),
+    (b'{"operator":[1]}', "operator", None),
+    (b'{"operator":"[1]"}', "operator", "[1]"),
+    (b'{"operator":"{}"}', "operator", "{}"),
 ])
 def test_lenient_decoding(spark, payload, field, expected):
     assert decode_one(spark, payload)[field] == expected
 
 
+@pytest.mark.parametrize("value, raw", [
+    (b'"2024-08-08"', "2024-08-08"), (b'"12"', "12"), (b'12', None), (b'1.5', None), (b'true', None), (b'"true"', "true"), (b'null', None), (b'{"a":1}', None),
+])
+def test_only_strings_count_as_change_times(spark, value, raw):
+    df = spark.createDataFrame([(b'{"changeDt":' + value + b'}',)], "value binary")
+    assert decode_payloads(df, keep=[], with_raw_time=True).first()["change_dt_raw"] == raw
+
+
 # Deliberately corrupted payloads, made up for the test.
 @pytest.mark.parametrize("payload", [
     b"", b"{bad", b"[{\"status\":1}]", b"{'status':1}", b'{"status":1,"taskNo":"T1","oper',
