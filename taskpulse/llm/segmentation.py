@@ -28,6 +28,8 @@ SPACE = "▁"
 _UNITS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _STEP, _UNIT_STEP = 0x9E3779B97F4A7C15, np.uint64(0xD1B54A32D192ED03)
 
+_BELOW_ONE = 1 - 2.0 ** -28  # still below one when a state's number is added
+
 
 class Vocabulary:
     """The pieces of a SentencePiece model with byte fallback; a piece's weight falls with its rank."""
@@ -52,6 +54,15 @@ class Vocabulary:
             openings[known] = k
         self.hashes = np.array(sorted(openings), np.uint64)
         self.pieces = np.array([openings[x] for x in self.hashes.tolist()])
+        self.buckets = np.searchsorted(self.hashes, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))  # by the leading 20 bits
+        self.most = int(np.diff(self.buckets, append=len(self.hashes)).max())
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where in ``self.hashes`` each hash stands, if it does."""
+        place = np.minimum(self.buckets[hashes >> np.uint64(44)], len(self.hashes) - 1)
+        for _ in range(self.most - 1):
+            place = np.minimum(place + (self.hashes[place] < hashes), len(self.hashes) - 1)
+        return place
 
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for, without the space that every text is given in front."""
@@ -84,7 +95,7 @@ class Lattice:
         while len(at):
             hashes = _longer(hashes, letters[at + size])
             size += 1
-            place = np.minimum(np.searchsorted(vocabulary.hashes, hashes), len(vocabulary.hashes) - 1)
+            place = vocabulary.places(hashes)
             goes_on = vocabulary.hashes[place] == hashes
             at, hashes, ids = at[goes_on], hashes[goes_on], vocabulary.pieces[place[goes_on]]
             found.append((at[ids >= 0], np.full((ids >= 0).sum(), size), ids[ids >= 0]))
@@ -94,10 +105,10 @@ class Lattice:
             at, hashes = at[goes_on], hashes[goes_on]
         spelt = np.flatnonzero(~covered)
         found.append((spelt, np.ones(len(spelt), np.int64), -letters[spelt]))
-        starts, lengths, ids = (np.concatenate(x) for x in zip(*found, strict=True))
+        starts, lengths, ids = (np.concatenate(x) for x in zip(*found[::-1], strict=True))  # long pieces, the likeliest, come first
         weights = vocabulary.log_weights[np.maximum(ids, 0)]
-        for letter in np.unique(letters[spelt]).tolist():
-            weights[ids == -letter] = vocabulary.log_weights[vocabulary.byte_ids[list(chr(letter).encode("utf-8", "replace"))]].sum()
+        odd, which = np.unique(-ids[ids < 0], return_inverse=True)
+        weights[ids < 0] = np.array([vocabulary.log_weights[vocabulary.byte_ids[list(chr(x).encode("utf-8", "replace"))]].sum() for x in odd.tolist()])[which]
 
         by_state = np.argsort(state[starts], kind="stable")
         starts, lengths, self.ids, weights = starts[by_state], lengths[by_state], ids[by_state], weights[by_state]
@@ -122,7 +133,11 @@ class Lattice:
         owners, found, active, step, states = [], [], np.arange(len(states)), 0, states.copy()
         while len(active):
             chance = uniform(seeds[active] + np.uint64(step * _STEP % (1 << 64)))
-            edges = np.searchsorted(self.keys, states[active] + chance, "right")
+            edges, sought = self.first_edge[states[active]], states[active] + np.minimum(chance, _BELOW_ONE)
+            further = np.flatnonzero(self.keys[edges] <= sought)
+            while len(further):
+                edges[further] += 1
+                further = further[self.keys[edges[further]] <= sought[further]]
             owners.append(active)
             found.append(edges)
             states[active] = self.next[edges]
@@ -164,7 +179,7 @@ def draw(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], first: in
             weights = np.exp(lattice.logs[own])
             taken = [int(own[min(np.searchsorted(np.cumsum(weights), rng.random() * weights.sum(), "right"), len(own) - 1)])]
             while (state := lattice.next[taken[-1]]) >= 0:
-                taken.append(int(np.searchsorted(lattice.keys, state + rng.random(), "right")))
+                taken.append(int(np.searchsorted(lattice.keys, state + min(rng.random(), _BELOW_ONE), "right")))
             path = np.concatenate((path[0][:at], taken, edges[bounds[owner + 1]:bounds[last]]))
         logs = lattice.logs[path]
         found.append((path, float(logs.sum()), time))
@@ -176,7 +191,8 @@ def draw(lattice: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], first: in
         starts = _word_starts(lattice, path)
         with np.errstate(divide="ignore", over="ignore"):
             times = time + np.where(rest > 1e-12, rng.exponential(size=len(rest)) / np.maximum(rest, 1e-300) * np.exp(np.minimum(-before, 700.0)), np.inf)
-        for k in np.argsort(times)[:count + 1 - len(found)]:
+        wanted = min(count + 1 - len(found), len(times))
+        for k in np.argpartition(times, wanted - 1)[:wanted]:
             if times[k] < np.inf:
                 heapq.heappush(queue, (float(times[k]), len(found) * 1_000_000_007 + int(k), (path, starts), at + int(k), (*(barred if k == 0 else ()), int(path[at + k]))))
     after = queue[0][0] if queue else math.inf  # the next one's arrival decides how likely each was to be among these
@@ -228,13 +244,14 @@ def sample_segmentations(docs: DataFrame, model: str, count: int = 2, text: str
 
 
 def _sample(vocabulary: Vocabulary, keys: pa.Array, seeds: list[int], texts: list[str | None], count: int) -> pa.RecordBatch:
-    known: dict[str, int] = {}
-    units, bounds = [], [0]
+    spelt, bounds = [], [0]
     for text in texts:
-        units += [known.setdefault(x, len(known)) for x in (_UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else ())]
-        bounds.append(len(units))
+        spelt += _UNITS.findall(SPACE + text.replace(" ", SPACE)) if text else ()
+        bounds.append(len(spelt))
+    known = {x: k for k, x in enumerate(dict.fromkeys(spelt))}
+    units = np.fromiter(map(known.__getitem__, spelt), np.int64, len(spelt))
     lattice = Lattice(vocabulary, list(known))
-    states, sizes = lattice.first_states[np.array(units, np.int64)], np.diff(bounds)
+    states, sizes = lattice.first_states[units], np.diff(bounds)
     own = np.repeat(np.array(seeds, np.int64).view(np.uint64), sizes) + (np.arange(len(units)) - np.repeat(bounds[:-1], sizes)).astype(np.uint64) * _UNIT_STEP
     walks = [lattice.walk(states, mix(own + np.uint64(k))) for k in range(count)]
     rows, numbers, ids, logs, included, decoded = [], [], [], [], [], []
