@@ -11,7 +11,7 @@ from taskpulse.functions.timefn import local_to_instant, parse_change_time
 from taskpulse.operators.topic_reports import json_field_map
 from taskpulse.schema import CHANGE_SCHEMA
 
-# Payloads in this module are made up for the tests, including the deliberately broken ones.
+# Payloads in this module are put together for the tests, including the deliberately broken ones; operator 104074 and the change time are typical of the feed.
 BASE = '"taskNo":"T1","operator":"a","department":10,"active":true,"changeDt":"2024-08-08 18:06:01"'
 
 
