@@ -35,8 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    """The distinct edges, each task's own ones replaced by links to the smallest node that they reach."""
-    return saved(edges.distinct().mapInArrow(_link_to_smallest, "a long, b long"), "edges")
+    """The distinct edges, each task's own ones replaced by links to the smallest node that they reach.
+
+    There is a task for each core at most: the more edges meet, the fewer
+    turns follow, and an edge is only two numbers.
+    """
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return saved(edges.distinct().coalesce(cores).mapInArrow(_link_to_smallest, "a long, b long"), "edges")
 
 
 def _link_to_smallest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
