@@ -1,8 +1,10 @@
 """Batch jobs that maintain the serving tables and the exported statistics.
 
-Writers put their output in a fresh folder under ``spark.checkpoint.dir``:
-serving tables as versioned snapshot folders, window statistics as folders
-partitioned by day, rejected records in a quarantine folder.
+Writers put their output in the folder ``target``, where a later run meets it
+again, or else in a fresh one under ``spark.checkpoint.dir``: serving tables as
+versioned snapshot folders, window statistics as folders partitioned by day,
+rejected records in a quarantine folder.  A table starts from the one in the
+data folder.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from taskpulse.sinks.folders import export_by_day, with_day, write_quarantine
 from taskpulse.sinks.snapshot import read_current, with_table_types, write_next
 from taskpulse.sources.streams import kafka_offsets_option, read_topic_stream
 from taskpulse.sources.tables import (
-    read_changes, read_department_table, read_messages, read_offsets, read_operator_table, read_table,
+    read_changes, read_department_table, read_messages, read_operator_table, read_table,
 )
 from taskpulse.streaming.job import ServingTables, final_tables, run_task_stats_job
 
@@ -28,26 +30,26 @@ STATS_GROUP = "task-stats"
 
 
 def _merged_table(spark: SparkSession, table: DataFrame, stats: DataFrame, dimension: str, folder: str) -> DataFrame:
-    """Merge window statistics into ``table``, write the result as a new version, read it back."""
-    merged = merge_windows(with_table_types(table, dimension), stats, dimension)
+    """Merge window statistics into the table in ``folder``, at first ``table``; write a new version and read it back."""
+    merged = merge_windows(with_table_types(read_current(spark, folder, table), dimension), stats, dimension)
     write_next(spark, with_table_types(merged, dimension), folder)
     return read_current(spark, folder)
 
 
-def upsert_operator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_operator_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge each operator key's latest window into the operator serving table."""
     use_utc(spark)
     stats = windows.operator_window_stats(read_changes(spark, data_dir))
-    folder = f"{work_dir(spark, 'upsert-operator')}/operator_statistics"
+    folder = f"{target or work_dir(spark, 'upsert-operator')}/operator_statistics"
     merged = _merged_table(spark, read_operator_table(spark, data_dir), stats, "operator", folder)
     return merged.select("operator", "status", "count", "create_dt", "update_dt")
 
 
-def upsert_department_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_department_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge each department key's latest window into the department serving table."""
     use_utc(spark)
     stats = windows.department_window_stats(read_changes(spark, data_dir))
-    folder = f"{work_dir(spark, 'upsert-department')}/department_statistics"
+    folder = f"{target or work_dir(spark, 'upsert-department')}/department_statistics"
     merged = _merged_table(spark, read_department_table(spark, data_dir), stats, "department", folder)
     return merged.select("department", "status", "count", "create_dt", "update_dt")
 
@@ -70,7 +72,6 @@ def _split_dimensions(stats: DataFrame, dimension: str) -> DataFrame:
 
 def _merge_both(spark: SparkSession, data_dir: str, stats: DataFrame, folder: str) -> DataFrame:
     """Merge dimension window statistics into both serving tables; return them as members."""
-    stats = stats.checkpoint()
     tables = ServingTables(f"{folder}/operator_statistics", f"{folder}/department_statistics",
                            read_operator_table(spark, data_dir), read_department_table(spark, data_dir))
     for dimension in ("operator", "department"):
@@ -79,11 +80,12 @@ def _merge_both(spark: SparkSession, data_dir: str, stats: DataFrame, folder: st
     return final_tables(spark, tables)
 
 
-def backfill_statistics_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_statistics_from_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Backfill both serving tables from the typed archive, every window included."""
     use_utc(spark)
-    stats = windows.dimension_window_stats(read_changes(spark, data_dir))
-    return _merge_both(spark, data_dir, stats, work_dir(spark, "backfill-archive"))
+    folder = target or work_dir(spark, "backfill-archive")
+    stats = windows.dimension_window_stats(read_changes(spark, data_dir)).checkpoint()
+    return _merge_both(spark, data_dir, stats, folder)
 
 
 def stale_table_keys(spark: SparkSession, data_dir: str, hours: int = STALE_HOURS) -> DataFrame:
@@ -93,10 +95,10 @@ def stale_table_keys(spark: SparkSession, data_dir: str, hours: int = STALE_HOUR
             .unionByName(reports.stale_rows(read_department_table(spark, data_dir), "department", hours)))
 
 
-def export_window_stats_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_window_stats_by_day(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write both window statistics partitioned by day, replacing only the days of this run."""
     use_utc(spark)
-    folder = f"{work_dir(spark, 'export-by-day')}/windows"
+    folder = f"{target or work_dir(spark, 'export-by-day')}/windows"
     stats = with_day(windows.dimension_window_stats(read_changes(spark, data_dir)))
     export_by_day(stats, folder)
     return spark.read.parquet(folder).select(
@@ -119,7 +121,7 @@ def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def task_stats_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_stats_batch_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The job as one batch over the whole topic: all windows, written and merged.
 
     Every window counts, including the last ones a stream would leave open,
@@ -128,7 +130,7 @@ def task_stats_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     latest window into both serving tables.
     """
     use_utc(spark)
-    work = work_dir(spark, "batch-backfill")
+    work = target or work_dir(spark, "batch-backfill")
     valid, rejected = split_records(read_messages(spark, data_dir))
     write_quarantine(rejected, f"{work}/quarantine")
     stats = windows.dimension_window_stats(valid).checkpoint()
@@ -137,60 +139,65 @@ def task_stats_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats
 
 
-def committed_positions(spark: SparkSession, data_dir: str, group: str = STATS_GROUP) -> DataFrame:
-    """The group's next offset to read per (topic, partition); bounded by the partition count."""
-    offsets = read_offsets(spark, data_dir)
-    return offsets.where(F.col("group_id") == F.lit(group)).select("topic", "partition", "committed_offset")
+def pending_ranges(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
+    """Per (topic, partition): what ``group`` has not read yet, up to the last record present."""
+    committed = (offsets.where(F.col("group_id") == F.lit(group)).groupBy("topic", "partition")
+                 .agg(F.max("committed_offset").alias("start_offset")))
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    return ends.join(committed, ["topic", "partition"], "left").where("start_offset is null or start_offset < end_offset")
 
 
-def pending_records(messages: DataFrame, committed: DataFrame) -> DataFrame:
-    """Records at or after the committed offset of their partition (all of a partition without one)."""
-    joined = messages.join(broadcast_if_bounded(committed), ["topic", "partition"], "left")
-    keep = F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset"))
-    return joined.where(keep).drop("committed_offset")
+def records_within(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records in the offset range of their partition; ``ranges`` has a row per partition."""
+    joined = messages.join(broadcast_if_bounded(ranges), ["topic", "partition"])
+    return joined.where("(start_offset is null or offset >= start_offset) and offset < end_offset").drop("start_offset", "end_offset")
 
 
-def commit_positions(spark: SparkSession, data_dir: str, processed: DataFrame, group: str) -> DataFrame:
-    """The offsets table after committing ``processed``: next offset of every partition read."""
-    offsets = read_table(spark, data_dir, "consumer_offsets")
-    read_up_to = processed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    mine = offsets.where(F.col("group_id") == F.lit(group))
-    others = offsets.where(F.col("group_id") != F.lit(group))
+def commit_ranges(offsets: DataFrame, ranges: DataFrame, group: str) -> DataFrame:
+    """The offsets table after ``group`` has read ``ranges``."""
     keys = ["topic", "partition"]
-    updated = (mine.dropDuplicates(["group_id", "topic", "partition"])
-               .join(read_up_to, keys, "full_outer")
-               .select(F.lit(group).alias("group_id"), *keys,
-                       F.greatest("committed_offset", "next_offset").alias("committed_offset"),
-                       F.when(F.col("next_offset").isNotNull(), F.current_timestamp())
-                       .otherwise(F.col("commit_ts")).alias("commit_ts"),
-                       "metadata"))
-    return others.unionByName(updated)
+    mine = offsets.where(F.col("group_id") == F.lit(group)).groupBy(*keys).agg(
+        F.max("committed_offset").alias("committed_offset"),
+        F.max_by(F.struct("commit_ts", "metadata"), "committed_offset").alias("last"))
+    updated = mine.join(ranges.select(*keys, "end_offset"), keys, "full_outer").select(
+        F.lit(group).alias("group_id"), *keys, F.coalesce("end_offset", "committed_offset").alias("committed_offset"),
+        F.when(F.col("end_offset").isNull(), F.col("last.commit_ts")).otherwise(F.current_timestamp()).alias("commit_ts"),
+        F.col("last.metadata").alias("metadata"))
+    others = offsets.where(~F.col("group_id").eqNullSafe(F.lit(group)))
+    return others.select(*updated.columns).unionByName(updated)
 
 
 def task_stats_resume_committed_offsets(spark: SparkSession, data_dir: str, group: str = STATS_GROUP,
                                         kafka: dict | None = None, topic: str = "wo.task-changes",
-                                        partitions: list[int] | None = None) -> DataFrame:
+                                        partitions: list[int] | None = None, target: str | None = None) -> DataFrame:
     """Resume the job from the group's committed offsets, upsert the tables, commit new positions.
 
-    With ``kafka`` options the broker is asked to start each of ``partitions``
-    at the group's committed offset (one value per partition, gathered on the
-    driver); otherwise the exported topic is filtered by a broadcast join with
-    the group's offsets, whose size is bounded by the partition count.
+    What to read is fixed before the job starts: from the committed offsets to
+    the last records present.  Exactly this is processed and then committed;
+    records that arrive meanwhile are left to the next run.  Tables and
+    offsets stay in ``target``, whose offsets the next run starts from.
+
+    With ``kafka`` options the topic is read from the broker.  If ``partitions``
+    names all partitions of ``topic``, the broker skips what is committed.
     """
     use_utc(spark)
     use_rocksdb_state(spark)
-    work = work_dir(spark, "resume-offsets")
-    committed = committed_positions(spark, data_dir, group)
+    run = work_dir(spark, "resume-offsets")
+    work = target or run
+    offsets = read_current(spark, f"{work}/consumer_offsets", read_table(spark, data_dir, "consumer_offsets"))
     tables = ServingTables(f"{work}/operator_statistics", f"{work}/department_statistics",
                            read_operator_table(spark, data_dir), read_department_table(spark, data_dir))
     if kafka:
-        positions = {r["partition"]: r["committed_offset"]
-                     for r in committed.where(F.col("topic") == F.lit(topic)).collect()}
-        start = kafka_offsets_option(topic, partitions or sorted(positions), positions)
+        start = "earliest"
+        if partitions:
+            mine = offsets.where((F.col("group_id") == F.lit(group)) & (F.col("topic") == F.lit(topic)))
+            positions = {r["partition"]: r["next"] for r in mine.groupBy("partition").agg(F.max("committed_offset").alias("next")).collect()}
+            start = kafka_offsets_option(topic, partitions, positions)
+        present = spark.read.format("kafka").option("startingOffsets", start).options(**kafka).load()
         stream = read_topic_stream(spark, kafka=kafka, starting_offsets=start)
     else:
-        stream = pending_records(read_topic_stream(spark, data_dir), committed)
-    run_task_stats_job(stream, tables, f"{work}/checkpoint", f"{work}/quarantine", print_all=False)
-    processed = pending_records(read_messages(spark, data_dir), committed)
-    commit_positions(spark, data_dir, processed, group).write.mode("overwrite").parquet(f"{work}/consumer_offsets")
+        present, stream = read_messages(spark, data_dir), read_topic_stream(spark, data_dir)
+    ranges = pending_ranges(present, offsets, group).checkpoint()
+    run_task_stats_job(records_within(stream, ranges), tables, f"{run}/checkpoint", f"{run}/quarantine", print_all=False)
+    write_next(spark, commit_ranges(offsets, ranges, group), f"{work}/consumer_offsets")
     return final_tables(spark, tables)

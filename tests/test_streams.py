@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import shutil
 import tempfile
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import job_model as jm
 import payload_model as model
@@ -17,6 +19,7 @@ from helpers import diff, spark_rows
 from taskpulse.config import checkpoint_root, work_dir
 from taskpulse.plans import archive, streams, tables
 from taskpulse.schema import CHANGE_SCHEMA
+from taskpulse.sinks.snapshot import latest_version, read_current
 from taskpulse.sources.streams import read_archive_stream, read_topic_stream
 from taskpulse.sources.tables import read_messages
 from taskpulse.streaming.ingest import run_ingest
@@ -256,3 +259,54 @@ def test_stream_drops_changes_for_closed_windows_only(spark):
     # 18:06 keeps the on-time row and the row behind the watermark while its window was open;
     # the 18:06 rows after 18:07:01 arrived too late; 18:10 stays open.
     assert got == Counter({(_t("18:06"), "u1", 1, 2): 1, (_t("18:07"), "u1", 1, 2): 1})
+
+
+def test_a_later_run_starts_at_the_committed_offsets(spark, odd, tmp_path):
+    data, target = tmp_path / "data", str(tmp_path / "target")
+    data.mkdir()
+    for name in ("operator_statistics", "department_statistics", "consumer_offsets"):
+        shutil.copy(f"{odd}/{name}.parquet", data)
+    messages = pq.read_table(f"{odd}/change_messages.parquet")
+    offsets = messages.column("offset").to_pylist()
+    middle = sorted(offsets)[len(offsets) // 2]
+
+    def run(upto):
+        pq.write_table(messages.filter([o < upto for o in offsets]), data / "change_messages.parquet")
+        rows = spark_rows(tables.task_stats_resume_committed_offsets(spark, str(data), target=target))
+        committed = read_current(spark, f"{target}/consumer_offsets").where(F.col("group_id") == tables.STATS_GROUP)
+        return rows, {(r["topic"], r["partition"]): r["committed_offset"] for r in committed.collect()}
+
+    def ends(upto, before):
+        found = dict(before)
+        for r in messages.to_pylist():
+            if r["offset"] < upto:
+                key = (r["topic"], r["partition"])
+                found[key] = max(found.get(key) or 0, r["offset"] + 1)
+        return found
+
+    stored = {}
+    for r in pq.read_table(f"{odd}/consumer_offsets.parquet").to_pylist():
+        if r["group_id"] == tables.STATS_GROUP:
+            key = (r["topic"], r["partition"])
+            stored[key] = max(stored.get(key) or 0, r["committed_offset"] or 0)
+    _, first = run(middle)
+    assert first == ends(middle, stored)
+    rows, second = run(max(offsets) + 1)
+    assert second == ends(max(offsets) + 1, first)
+    version = latest_version(spark, f"{target}/operator_statistics")
+    assert run(max(offsets) + 1) == (rows, second)
+    assert latest_version(spark, f"{target}/operator_statistics") == version  # nothing was left to process
+
+
+def test_stream_windows_follow_the_time_zone_of_the_source(spark):
+    changes = spark.createDataFrame([("t", 1, "a", 5, True, dt.datetime(2026, 7, 1, 8, 0, 5))],
+                                    "task_no string, status int, operator string, department int, active boolean, change_dt timestamp_ntz")
+    start = operator_stats_stream(changes, source_tz="America/New_York").select(F.unix_timestamp("window_start")).first()[0]
+    assert start == dt.datetime(2026, 7, 1, 12, 0, tzinfo=dt.timezone.utc).timestamp()
+
+
+def test_tables_in_a_lasting_folder_are_merged_again(spark, odd, tmp_path):
+    first, again = (spark_rows(tables.upsert_operator_table(spark, odd, target=str(tmp_path))) for _ in range(2))
+    assert first == again
+    days, same = (spark_rows(tables.export_window_stats_by_day(spark, odd, target=str(tmp_path))) for _ in range(2))
+    assert days == same
