@@ -29,6 +29,7 @@ PART_BYTES = 1 << 22
 BUCKETS_PER_PART = 2
 _PACKED = "part int, bucket int, packed binary"
 _NO_ID = np.iinfo(np.int64).max
+_ALL = np.iinfo(np.uint32).max  # as the end of a range: up to the last window
 
 
 class Kind(NamedTuple):
@@ -179,16 +180,30 @@ def find_repeats(docs: DataFrame, kind: Kind, finish: Callable, result: str, tex
             ids.append(np.frombuffer(packed, "i8", count, 8))
             for into, own in zip((numbers, starts, sizes), np.frombuffer(packed, "u4", 3 * count, 8 + 8 * count).reshape(3, count), strict=True):
                 into.append(own.astype(np.int64))
-            bodies.append(np.frombuffer(packed, np.uint8, offset=8 + 20 * count))
+            bodies.append(memoryview(packed)[8 + 20 * count:])
             owners.append(np.full(count, part))
-        offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
-        snippet, window = kind.solve(np.concatenate(bodies), offsets, np.concatenate(ids), np.concatenate(starts), kind.size)
-        by = np.lexsort((window, snippet))
-        snippet, window = snippet[by], window[by]
+        numbers, ids, starts, owners = (np.concatenate(x) for x in (numbers, ids, starts, owners))
+        body, offsets = b"".join(bodies), np.concatenate(([0], np.cumsum(np.concatenate(sizes)))).tolist()
+        # Of equal snippets only the earliest is searched.
+        distinct, source = {}, np.zeros(len(ids), np.int64)
+        for k in np.lexsort((starts, ids)).tolist():
+            source[k] = distinct.setdefault(body[offsets[k]:offsets[k + 1]], k)
+        searched = np.array(list(distinct.values()))
+        snippet, window = kind.solve(np.frombuffer(b"".join(distinct), np.uint8), np.cumsum([0, *map(len, distinct)]), ids[searched], starts[searched], kind.size)
+        by = np.lexsort((window, searched[snippet]))
+        snippet, window = searched[snippet][by], window[by]
         joined = (snippet[1:] == snippet[:-1]) & (window[1:] == window[:-1] + 1)
         first, last = np.flatnonzero(np.append(True, ~joined)[:len(by)]), np.flatnonzero(np.append(~joined, True)[:len(by)])
-        return _pack(key[0].as_py(), np.concatenate(owners)[snippet[first]], [
-            x.astype(np.uint32) for x in (np.concatenate(numbers)[snippet[first]], window[first], window[last] + 1)], to_part=True)
+        snippet, begin, end = snippet[first], window[first], window[last] + 1
+        # The later ones are repeated as a whole; one that stands at the same place shares what was found.
+        later = (ids > ids[source]) | (kind.by_start & (ids == ids[source]) & (starts > starts[source]))
+        same = np.flatnonzero(~later & (source != np.arange(len(ids))))
+        low, high = np.searchsorted(snippet, source[same], "left"), np.searchsorted(snippet, source[same], "right")
+        shared = np.repeat(low - np.cumsum(high - low) + (high - low), high - low) + np.arange((high - low).sum())
+        later = np.flatnonzero(later)
+        found = (np.concatenate((snippet, np.repeat(same, high - low), later)), np.concatenate((begin, begin[shared], np.zeros(len(later), np.int64))),
+                 np.concatenate((end, end[shared], np.full(len(later), _ALL))))
+        return _pack(key[0].as_py(), owners[found[0]], [x.astype(np.uint32) for x in (numbers[found[0]], *found[1:])], to_part=True)
 
     def finished(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         table, ids, runs = _part(left, kind)
@@ -198,7 +213,7 @@ def find_repeats(docs: DataFrame, kind: Kind, finish: Callable, result: str, tex
         for packed in right.column("packed").to_pylist():
             number, begin, end = _unpack(packed, "u4 u4 u4")
             np.add.at(change, bounds[number] + begin, 1)
-            np.add.at(change, bounds[number] + end, -1)
+            np.add.at(change, bounds[number] + np.minimum(end, runs.count[number]), -1)
         repeated = np.cumsum(change[:-1]) > 0
         # A run that has been seen in this part before is repeated as a whole, or else shares what was found for the first.
         own, before = ids[runs.row], ids[runs.row[first]]
