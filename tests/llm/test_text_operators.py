@@ -92,6 +92,22 @@ def test_near_duplicates(docs, none):
     assert near_dedup.group_near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_in_a_crowded_family(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 100)
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(150)]
+    texts = [" ".join(f"x{rng.random()}" if rng.random() < 0.028 else w for w in base) for _ in range(500)]
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(146)} for t in texts]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if root[a] != root[b] and 100 * (both := len(sets[a] & sets[b])) >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                low, high = sorted((root[a], root[b]))
+                root = [low if x == high else x for x in root]
+    found = near_dedup.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == root
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(k * 37 % 101, (k + 1) * 37 % 101) for k in range(60)]
     edges = [*chain, *((200, k) for k in range(201, 260)), (300, 301), (301, 302), (302, 300), (400, 400), (300, 301)]
