@@ -48,15 +48,16 @@ def _unit_hashes() -> np.ndarray:
     return words.hash_spans(data, offsets[:-1], offsets[1:], _VALUES)
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, what they stand for, and the number of words before each row.
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words in two readings, what they stand for, and the number of words before each row.
 
-    A name is a capitalised word within a sentence.
+    A name is a capitalised word.  At the start of a sentence it may be any
+    other word too: the first reading takes it as that, the second as a name.
     """
     starts, ends, bounds = words.find_words(data, offsets, _GAP)
     fillers = words.hash_spans(data, starts, ends, _VALUES)
     if not len(starts):
-        return fillers, fillers, bounds
+        return fillers, fillers, fillers, bounds
     sums = lambda table: np.concatenate(([0], np.cumsum(table[data])))
     digits, stops = sums(_DIGIT), sums(_STOP)
     number = digits[ends] - digits[starts] == ends - starts
@@ -64,9 +65,11 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     follows[np.minimum(bounds[:-1], len(starts) - 1)] = False  # a row's first word
     before = np.concatenate(([0], ends[:-1]))
     second = np.minimum(starts + 1, len(data) - 1)
-    name = _UPPER[data[starts]] & _LOWER[data[second]] & (ends - starts > 1) & follows & (stops[starts] == stops[before])
+    capital = _UPPER[data[starts]] & _LOWER[data[second]] & (ends - starts > 1)
+    name = capital & follows & (stops[starts] == stops[before])
     unit = np.isin(fillers, _unit_hashes()) & follows & np.concatenate(([False], number[:-1]))
-    return np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], fillers), fillers, bounds
+    plain, named = (np.select([number, x, unit], [_NUMBER, _NAME, _UNIT], fillers) for x in (name, capital))
+    return plain, named, fillers, bounds
 
 
 def _windows(template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,31 +86,38 @@ class Questions:
         self.parts, hashes, places = [], [], []
         for number, (_, text) in enumerate(items):
             data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-            template, fillers, _ = templates(data, np.array([0, len(data)]))
-            own, telling = _windows(template) if len(template) >= WINDOW else (template[:0], np.zeros(0, bool))
-            self.parts.append((template, fillers, int(telling.sum())))
-            hashes.append(own[telling])
-            places.append(np.stack((np.full(telling.sum(), number), np.flatnonzero(telling))))
-        hashes, places = np.concatenate(hashes or [np.zeros(0, np.uint64)]), np.concatenate(places, 1) if places else np.zeros((2, 0), int)
+            plain, named, fillers, _ = templates(data, np.array([0, len(data)]))
+            telling = np.zeros(0, bool)
+            for reading, template in enumerate((plain, named)):
+                if len(template) >= WINDOW:
+                    own, enough = _windows(template)
+                    telling = telling if reading else enough
+                    hashes.append(own[enough])
+                    places.append(np.stack((np.full(enough.sum(), number), np.flatnonzero(enough), np.full(enough.sum(), reading))))
+            self.parts.append((plain, named, fillers, int(telling.sum())))
+        hashes, places = np.concatenate(hashes or [np.zeros(0, np.uint64)]), np.concatenate(places, 1) if places else np.zeros((3, 0), int)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[:, order]
 
-    def found_in(self, template: np.ndarray, fillers: np.ndarray, hashes: np.ndarray, at: np.ndarray) -> list[tuple[int, float]]:
-        """Items whose windows the text has, with the share found; ``at``: where the text's windows match any."""
-        by_shift: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for place, left, right in zip(at, np.searchsorted(self.hashes, hashes[at], "left"), np.searchsorted(self.hashes, hashes[at], "right"), strict=True):
-            for item, own in self.places[:, left:right].T:
-                by_shift[int(item), int(place - own)].append(int(own))
+    def found_in(self, fillers: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> list[tuple[int, float]]:
+        """Items whose windows the text has, with the share found; ``at`` and ``hashes``: the text's windows that match any."""
+        by_shift: dict[tuple[int, int], tuple[set[int], set[int]]] = defaultdict(lambda: (set(), set()))
+        for place, left, right in zip(at, np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right"), strict=True):
+            for item, own, reading in self.places[:, left:right].T.tolist():
+                by_shift[item, int(place) - own][reading].add(own)
         covered: dict[int, set[int]] = defaultdict(set)
-        for (item, shift), places in by_shift.items():
-            asked, asked_fillers, _ = self.parts[item]
-            slots = [k for k in sorted({p + j for p in places for j in range(WINDOW)}) if asked[k] <= _UNIT]
-            stands_for: dict[int, set[int]] = defaultdict(set)
-            for k in slots:
-                stands_for[int(asked_fillers[k])].add(int(fillers[k + shift]))
-            if all(len(x) == 1 for x in stands_for.values()):
-                covered[item] |= set(places)
-        return sorted((self.ids[k], len(x) / self.parts[k][2]) for k, x in covered.items())
+        for (item, shift), (as_plain, as_named) in by_shift.items():
+            plain, named, asked_fillers, _ = self.parts[item]
+            # Capitalised words that start a sentence count as names if all that they stand for agrees with it.
+            for asked, places in ((named, as_plain | as_named), (plain, as_plain)):
+                stands_for: dict[int, set[int]] = defaultdict(set)
+                for k in {p + j for p in places for j in range(WINDOW)}:
+                    if asked[k] <= _UNIT:
+                        stands_for[int(asked_fillers[k])].add(int(fillers[k + shift]))
+                if all(len(x) == 1 for x in stands_for.values()):
+                    covered[item] |= places
+                    break
+        return sorted((self.ids[k], len(x) / self.parts[k][3]) for k, x in covered.items())
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
@@ -135,18 +145,24 @@ def _matcher(questions, text: str, least_share: float):
         for batch in batches:
             found: list[list[int]] = batch.column(batch.num_columns - 1).to_pylist()
             for first, last, data, offsets in words.slices(batch.column(batch.schema.get_field_index(text))):
-                template, fillers, bounds = templates(data, offsets)
-                if len(template) < WINDOW or not len(asked.hashes):
+                plain, named, fillers, bounds = templates(data, offsets)
+                if len(plain) < WINDOW or not len(asked.hashes):
                     continue
-                hashes, telling = _windows(template)
-                near = np.minimum(np.searchsorted(asked.hashes, hashes), len(asked.hashes) - 1)
-                at = np.flatnonzero(telling & (asked.hashes[near] == hashes))
+                places, matched = [], []
+                for template in (plain, named):
+                    hashes, telling = _windows(template)
+                    near = np.minimum(np.searchsorted(asked.hashes, hashes), len(asked.hashes) - 1)
+                    at = np.flatnonzero(telling & (asked.hashes[near] == hashes))
+                    places.append(at)
+                    matched.append(hashes[at])
+                at, hashes = np.concatenate(places), np.concatenate(matched)
                 rows = np.searchsorted(bounds, at, "right") - 1
                 inside = at + WINDOW <= bounds[rows + 1]
-                at, rows = at[inside], rows[inside]
+                at, hashes, rows = at[inside], hashes[inside], rows[inside]
                 for row in np.unique(rows):
+                    own = rows == row
                     found[first + row] = sorted({*found[first + row], *(
-                        k for k, share in asked.found_in(template, fillers, hashes, at[rows == row]) if share >= least_share)})
+                        k for k, share in asked.found_in(fillers, at[own], hashes[own]) if share >= least_share)})
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.int64()))], batch.schema.names)
 
     return match

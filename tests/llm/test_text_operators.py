@@ -170,6 +170,16 @@ def test_leaks_are_found_with_other_numbers_and_names_if_consistent(spark, docs,
     assert decontaminate.mark_leaks(none, asked).count() == 0
 
 
+def test_leaks_are_found_with_other_names_at_the_start_of_sentences(spark):
+    question = ("Ben has 12 red marbles in a bag. Anna has 7 more marbles than Ben. Carl has twice as many marbles as Anna. "
+                "How many marbles do they have together?")
+    other = question.replace("Ben", "Tom").replace("Anna", "Mia").replace("Carl", "Zoe")
+    mixed = other.replace("than Tom", "than Zoe").replace("as Mia", "as Tom")
+    asked = spark.createDataFrame([(5, question)], "item_id long, text string")
+    rows = decontaminate.mark_leaks(spark.createDataFrame([(0, other), (1, mixed)], "doc_id long, text string"), asked).orderBy("doc_id").collect()
+    assert [r.leaked_items for r in rows] == [[5], []]
+
+
 def test_languages_of_held_out_documents(spark, sf001, none):
     rows = spark.read.parquet(f"{sf001}/documents.parquet")
     profiles = language.train_profiles(rows.where("doc_id % 2 = 0"))
