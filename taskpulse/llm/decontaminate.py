@@ -3,7 +3,8 @@
 Texts are turned into templates: numbers, names and units become placeholders.
 Windows of template words are looked up among those of the benchmark.  Where
 they match, what fills the placeholders must do so consistently: one filler of
-the question always stands for the same filler in the document.
+the question always stands for the same filler in the document.  Quotes are
+found by their words alone, also where they hold only a part of a long item.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from taskpulse.llm import words
 
 WINDOW, LITERAL_WORDS, LEAST_SHARE = 8, 4, 0.5
+QUOTED_WORDS = 13  # so many words in a row, or a shorter item as a whole, are a quote
 ITEMS_AT_ONCE = 20_000  # bounds what every task holds
 
 #: Units of measure, time and money that may follow a number.
@@ -79,14 +81,18 @@ def _windows(template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Questions:
-    """The template windows of benchmark items."""
+    """The template windows of benchmark items, and the runs of words that quote them."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
         self.ids = [k for k, _ in items]
         self.parts, hashes, places = [], [], []
+        quotes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
         for number, (_, text) in enumerate(items):
             data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
             plain, named, fillers, _ = templates(data, np.array([0, len(data)]))
+            if size := min(len(fillers), QUOTED_WORDS):
+                own = words.hash_windows(fillers, size)
+                quotes[size].append((own, np.stack((np.full(len(own), number), np.arange(len(own))))))
             telling = np.zeros(0, bool)
             for reading, template in enumerate((plain, named)):
                 if len(template) >= WINDOW:
@@ -98,14 +104,36 @@ class Questions:
         hashes, places = np.concatenate(hashes or [np.zeros(0, np.uint64)]), np.concatenate(places, 1) if places else np.zeros((3, 0), int)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[:, order]
-
-    def found_in(self, fillers: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> list[tuple[int, float]]:
-        """Items whose windows the text has, with the share found; ``at`` and ``hashes``: the text's windows that match any."""
+        self.quotes = {}
+        for size, found in quotes.items():
+            own, places = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
+            order = np.argsort(own, kind="stable")
+            self.quotes[size] = own[order], places[:, order]
+
+    def quoted_in(self, fillers: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """Row, item and shift of every quote."""
+        found = set()
+        for size, (known, places) in self.quotes.items():
+            hashes = words.hash_windows(fillers, size)
+            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+            rows = np.searchsorted(bounds, at, "right") - 1
+            inside = at + size <= bounds[rows + 1]
+            at, rows = at[inside], rows[inside]
+            for place, row, left, right in zip(at.tolist(), rows.tolist(), np.searchsorted(known, hashes[at], "left"), np.searchsorted(known, hashes[at], "right"), strict=True):
+                found.update((row, item, place - own) for item, own in places[:, left:right].T.tolist())
+        return found
+
+    def found_in(self, fillers: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> tuple[list[tuple[int, float]], set[tuple[int, int]]]:
+        """Items whose windows the text has, with the share found, and item and shift where fillers contradict each other.
+
+        ``at`` and ``hashes`` are the text's windows that match any.
+        """
         by_shift: dict[tuple[int, int], tuple[set[int], set[int]]] = defaultdict(lambda: (set(), set()))
         for place, left, right in zip(at, np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right"), strict=True):
             for item, own, reading in self.places[:, left:right].T.tolist():
                 by_shift[item, int(place) - own][reading].add(own)
         covered: dict[int, set[int]] = defaultdict(set)
+        refuted = set()
         for (item, shift), (as_plain, as_named) in by_shift.items():
             plain, named, asked_fillers, _ = self.parts[item]
             # Capitalised words that start a sentence count as names if all that they stand for agrees with it.
@@ -117,14 +145,18 @@ class Questions:
                 if all(len(x) == 1 for x in stands_for.values()):
                     covered[item] |= places
                     break
-        return sorted((self.ids[k], len(x) / self.parts[k][3]) for k, x in covered.items())
+            else:
+                refuted.add((item, shift))
+        return sorted((self.ids[k], len(x) / self.parts[k][3]) for k, x in covered.items()), refuted
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
-    """Add ``leaked_items``: ids of the benchmark items of which a row has at least ``least_share`` of the windows.
+    """Add ``leaked_items``: ids of the benchmark items of which a row has at least ``least_share`` of the windows, or a quote.
 
-    ``benchmark`` has ``item_id`` and ``text``; items with fewer than a window
-    of words, and null texts, match nothing.  Larger benchmarks are taken in
+    A quote is ``QUOTED_WORDS`` words in a row, or the whole of a shorter item,
+    be it a single word; it does not count where the words around it are the
+    item's with contradictory fillers.  ``benchmark`` has ``item_id`` and ``text``; items
+    without words, and null texts, match nothing.  Larger benchmarks are taken in
     blocks, each against all rows.  A column ``leaked_items`` is replaced.
     """
     spark = docs.sparkSession
@@ -146,10 +178,8 @@ def _matcher(questions, text: str, least_share: float):
             found: list[list[int]] = batch.column(batch.num_columns - 1).to_pylist()
             for first, last, data, offsets in words.slices(batch.column(batch.schema.get_field_index(text))):
                 plain, named, fillers, bounds = templates(data, offsets)
-                if len(plain) < WINDOW or not len(asked.hashes):
-                    continue
-                places, matched = [], []
-                for template in (plain, named):
+                places, matched, refuted = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], set()
+                for template in (plain, named) if len(plain) >= WINDOW and len(asked.hashes) else ():
                     hashes, telling = _windows(template)
                     near = np.minimum(np.searchsorted(asked.hashes, hashes), len(asked.hashes) - 1)
                     at = np.flatnonzero(telling & (asked.hashes[near] == hashes))
@@ -161,8 +191,12 @@ def _matcher(questions, text: str, least_share: float):
                 at, hashes, rows = at[inside], hashes[inside], rows[inside]
                 for row in np.unique(rows):
                     own = rows == row
-                    found[first + row] = sorted({*found[first + row], *(
-                        k for k, share in asked.found_in(fillers, at[own], hashes[own]) if share >= least_share)})
+                    shares, against = asked.found_in(fillers, at[own], hashes[own])
+                    found[first + row] = sorted({*found[first + row], *(k for k, share in shares if share >= least_share)})
+                    refuted |= against
+                for row, item, shift in asked.quoted_in(fillers, bounds):
+                    if (item, shift) not in refuted:
+                        found[first + row] = sorted({*found[first + row], asked.ids[item]})
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.int64()))], batch.schema.names)
 
     return match

@@ -180,6 +180,14 @@ def test_leaks_are_found_with_other_names_at_the_start_of_sentences(spark):
     assert [r.leaked_items for r in rows] == [[5], []]
 
 
+def test_leaks_are_found_in_quotes_of_a_part_and_of_short_items(spark):
+    passage = [f"word{chr(97 + k // 26)}{chr(97 + k % 26)}" for k in range(59)]
+    asked = spark.createDataFrame([(1, " ".join(passage)), (2, "Who wrote Middlemarch?")], "item_id long, text string")
+    texts = ["so " + " ".join(passage[20:48]) + " it went", "Then: who wrote Middlemarch?", "so " + " ".join(passage[20:32]) + " it went", "who wrote", "Middlemarch"]
+    rows = decontaminate.mark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), asked).orderBy("doc_id").collect()
+    assert [r.leaked_items for r in rows] == [[1], [2], [], [], []]
+
+
 def test_languages_of_held_out_documents(spark, sf001, none):
     rows = spark.read.parquet(f"{sf001}/documents.parquet")
     profiles = language.train_profiles(rows.where("doc_id % 2 = 0"))
