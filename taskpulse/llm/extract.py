@@ -23,6 +23,8 @@ SKIPPED = frozenset("head title script style noscript template iframe object svg
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
 PLAIN = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody thead tfoot tr td th caption blockquote pre figure figcaption hgroup address".split())
 #: A start tag of the first kind ends an open element of the second, up to the nearest of the third.
 ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -45,6 +47,8 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or tag not in IN_HEAD and self.open[-1][0] == "head":
+            self._end({"head"}, {"root"})
         if tag not in INLINE:
             self.block += 1
             if tag not in SKIPPED:
@@ -95,6 +99,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._end({"head"}, {"root"})
         if self.hidden:
             return
         node = self.open[-1][1]

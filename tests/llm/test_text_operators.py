@@ -204,6 +204,8 @@ def test_main_text():
     page = ("<header><h1>Site</h1></header><nav><a href=x>Home</a></nav><article><h1>T &amp; x</h1><p>Hello\n  <b>bold</b>.<p>Second<br>line"
             '<aside>Related</aside><div class="comments"><p>I liked it</p></div></article><footer>c</footer><script>var a = "<p>";</script>')
     assert model.main_text(page) == "T & x\n\nHello bold.\n\nSecond line"
+    for start in ("<body>", ""):  # the end tag of a head may be left out
+        assert model.main_text(f"<html><head><title>x</title><meta charset=utf-8>{start}{page}") == "T & x\n\nHello bold.\n\nSecond line"
     assert model.main_text(None) == model.main_text("") == ""
     right = total = 0
     for html in page_samples.labelled_pages(150, seed=77):  # layouts not seen in training
