@@ -19,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SKIPPED = frozenset("head title script style noscript template iframe object svg math canvas audio video button select option textarea datalist".split())
+SKIPPED = frozenset("head title script style noscript template iframe object svg canvas audio video button select option textarea datalist annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
+MATH = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+                 "msub msubsup msup mtable mtd mtext mtr munder munderover semantics annotation annotation-xml".split())
+INLINE = MATH | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small span strike "
+                          "strong sub sup time tt u var wbr".split())
 #: What may stand in a head; anything else ends it.
 IN_HEAD = frozenset("html head title base basefont bgsound link meta style script noscript noframes template".split())
 PLAIN = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody thead tfoot tr td th caption blockquote pre figure figcaption hgroup address".split())
@@ -79,7 +81,7 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
-        if tag in ("script", "style", "svg", "math", "iframe"):
+        if tag in ("script", "style", "svg", "iframe") or tag in MATH:
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:

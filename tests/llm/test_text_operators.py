@@ -206,6 +206,8 @@ def test_main_text():
     assert model.main_text(page) == "T & x\n\nHello bold.\n\nSecond line"
     for start in ("<body>", ""):  # the end tag of a head may be left out
         assert model.main_text(f"<html><head><title>x</title><meta charset=utf-8>{start}{page}") == "T & x\n\nHello bold.\n\nSecond line"
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><mspace/></mrow><annotation>E=m</annotation></semantics></math>"
+    assert model.main_text(page.replace("Hello", f"So {formula} holds,")) == "T & x\n\nSo E=m holds, bold.\n\nSecond line"
     assert model.main_text(None) == model.main_text("") == ""
     right = total = 0
     for html in page_samples.labelled_pages(150, seed=77):  # layouts not seen in training
