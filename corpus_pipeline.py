@@ -14,8 +14,14 @@ LEAST_LANGUAGE_SCORE = 0.1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters and those unlike every language of the corpus."""
-    found = language.identify(docs, language.train_profiles(docs))
+    """Drops documents without letters and those unlike every language of the corpus.
+
+    If no language can be learnt, since no document has a label, all with letters are kept.
+    """
+    profiles = language.train_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, profiles)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(*[F.col(f"`{c}`") for c in docs.columns])
 

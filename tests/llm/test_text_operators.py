@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from taskpulse.llm import (decontaminate, exact_dedup, extract, language, near_dedup, page_samples, phrases, repeats, segmentation, sharding,
                            suffixes, warc)
 from taskpulse.llm.components import connected_components
@@ -199,6 +200,11 @@ def test_languages_of_held_out_documents(spark, sf001, none):
     assert language.identify(none, profiles).count() == 0
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    docs = spark.createDataFrame([(1, "Some text", None), (2, "été", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
 def test_main_text():
     model = extract.TreeModel(page_samples.labelled_pages())
     page = ("<header><h1>Site</h1></header><nav><a href=x>Home</a></nav><article><h1>T &amp; x</h1><p>Hello\n  <b>bold</b>.<p>Second<br>line"
