@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.config import work_dir
-from taskpulse.llm import decontaminate, exact_dedup, extract, language, near_dedup, page_samples, phrases, segmentation, sharding, suffixes, warc
+from taskpulse.llm import (
+    collocations, decontaminate, exact_dedup, extract, language, near_dedup, page_samples, phrases, segmentation, sharding, suffixes, top_k, warc,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,3 +88,13 @@ def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier documents."""
     found = suffixes.remove_repeated_strings(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"))
+
+
+def search_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows nearest to every fiftieth vector."""
+    return top_k.search_top_k(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
