@@ -14,10 +14,12 @@ more: at the end the marked phrases are counted by their words.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,21 +79,31 @@ def _read(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[Phrases, pa.Arr
         yield Phrases(data, offsets, salts[first:last], longest), langs.slice(first, last - first)
 
 
+def _packed(marks: np.ndarray) -> bytes:
+    """Most places are free, so what is sent to the tasks is small."""
+    return zlib.compress(marks, 1)
+
+
+def _unpacked(sent: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(sent.value), np.uint8)
+
+
 def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return marks[(keys & np.uint64(len(marks) - 1)).astype(np.int64)]
 
 
-def _count_active(step: int, marks, longest: int, shards: int):
+def _count_active(step: int, sent: Broadcast, longest: int, shards: int):
     """Counts the phrases whose turn through all shards includes this step."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _unpacked(sent)
         for batch in batches:
             for found, _ in _read(batch, longest):
                 for n in range(1, longest + 1):
                     keys, active = found.keys[n - 1], found.whole[n - 1]
                     since = np.zeros(len(keys), np.uint8)
                     if n > 1:
-                        parts = _marked(marks.value, found.keys[n - 2])
+                        parts = _marked(marks, found.keys[n - 2])
                         since = np.maximum(parts[:-1], parts[1:])[:len(keys)]
                         active = active & (parts[:-1] > 0)[:len(keys)] & (parts[1:] > 0)[:len(keys)]
                     active = active & (step - since.astype(np.int64) < shards)
@@ -102,17 +114,18 @@ def _count_active(step: int, marks, longest: int, shards: int):
     return count
 
 
-def _count_marked(marks, longest: int):
+def _count_marked(sent: Broadcast, longest: int):
     """Counts marked phrases by their words; a line with 0 words counts the words of a language."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = _unpacked(sent)
         for batch in batches:
             for found, langs in _read(batch, longest):
                 used, times = np.unique(found.rows, return_counts=True)
                 yield pa.RecordBatch.from_arrays([langs.take(pa.array(used)), pa.array([""] * len(used), pa.string()), pa.array(np.zeros(len(used), np.int32)),
                                                   pa.array(times)], ["lang", "phrase", "words", "n"])
                 for n in range(1, longest + 1):
-                    at = np.flatnonzero(found.whole[n - 1] & (_marked(marks.value, found.keys[n - 1]) > 0))
+                    at = np.flatnonzero(found.whole[n - 1] & (_marked(marks, found.keys[n - 1]) > 0))
                     _, first, times = np.unique(found.keys[n - 1][at], return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays([langs.take(pa.array(found.rows[at[first]])), found.spelled(at[first], n),
                                                       pa.array(np.full(len(first), n, np.int32)), pa.array(times)], ["lang", "phrase", "words", "n"])
@@ -135,7 +148,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     marks = np.zeros(MARKS, np.uint8)
     held, step, last = None, 0, shards - 1
     while step <= last:
-        sent = spark.sparkContext.broadcast(marks)
+        sent = spark.sparkContext.broadcast(_packed(marks))
         counted = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             _count_active(step, sent, longest, shards), "key long, since int, words int, n long")
         counts = saved((held.unionByName(counted) if held else counted).groupBy("key", "since", "words").agg(F.sum("n").alias("n")), "phrase-counts")
@@ -150,7 +163,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
         held = counts.where(F.col("since") + shards > step)
         sent.unpersist()
 
-    sent = spark.sparkContext.broadcast(marks)
+    sent = spark.sparkContext.broadcast(_packed(marks))
     found = texts.select("lang", "text").mapInArrow(_count_marked(sent, longest), "lang string, phrase string, words int, n long")
     return saved(found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
 
