@@ -4,7 +4,7 @@
     python -m taskpulse --list
 
 JOB is any public function of ``taskpulse.plans.archive``, ``topic``,
-``streams`` or ``tables`` taking ``(spark, data_dir)``.  With ``--out`` the
+``streams``, ``tables``, ``loads`` or ``backlog`` taking ``(spark, data_dir)``.  With ``--out`` the
 result is written as Parquet; otherwise its first rows are shown.  Cluster
 settings come from ``spark-defaults.conf`` or ``PYSPARK_SUBMIT_ARGS``;
 ``spark.checkpoint.dir`` must name a shared folder on a cluster.
@@ -16,12 +16,12 @@ import argparse
 import inspect
 import sys
 
-from taskpulse.plans import archive, streams, tables, topic
+from taskpulse.plans import archive, backlog, loads, streams, tables, topic
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (archive, topic, streams, tables):
+    for module in (archive, topic, streams, tables, loads, backlog):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters.values())
             takes_folder = [p.name for p in params[:2]] == ["spark", "data_dir"]

@@ -2,8 +2,8 @@
 
 Writers put their output in the folder ``target``, where a later run meets it
 again, or else in a fresh one under ``spark.checkpoint.dir``: serving tables as
-versioned snapshot folders, window statistics as folders partitioned by day,
-rejected records in a quarantine folder.  A table starts from the one in the
+versioned snapshot folders, window statistics as folders partitioned by day.
+A table starts from the one in the
 data folder.
 """
 
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from taskpulse.config import use_rocksdb_state, use_utc, work_dir
 from taskpulse.operators import reports, windows
-from taskpulse.operators.records import LOG_COLUMNS, check_records, decoded_fields, one_per_record, valid_changes
 from taskpulse.operators.topic_reports import broadcast_if_bounded
 from taskpulse.operators.upsert import merge_windows, snapshot_changes
-from taskpulse.sinks.folders import export_by_day, with_day, write_quarantine
+from taskpulse.sinks.folders import export_by_day, with_day
 from taskpulse.sinks.snapshot import read_current, with_table_types, write_next
 from taskpulse.sources.streams import kafka_offsets_option, read_topic_stream
 from taskpulse.sources.tables import (
@@ -105,40 +104,6 @@ def export_window_stats_by_day(spark: SparkSession, data_dir: str, target: str |
         "dimension", "day", "window_start", "window_end", "member", "status", "count")
 
 
-def split_records(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid changes and rejected records of a batch of topic rows, one row per record.
-
-    Payloads are decoded once.  Only rejected records keep their payload bytes
-    (the quarantine needs them), so the record deduplication shuffles narrow
-    rows; the checked records are checkpointed and both outputs read from there.
-    """
-    checked = check_records(messages, keep=LOG_COLUMNS + ["value"])
-    checked = checked.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
-    checked = one_per_record(checked).checkpoint()
-    valid = valid_changes(checked).select(*LOG_COLUMNS, *decoded_fields())
-    rejected = checked.where(F.col("reject_reason").isNotNull()).select(
-        "topic", "partition", "offset", "value", "reject_reason")
-    return valid, rejected
-
-
-def task_stats_batch_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The job as one batch over the whole topic: all windows, written and merged.
-
-    Every window counts, including the last ones a stream would leave open,
-    and late changes count too.  Writes operator and department window
-    folders (by day), quarantines rejected records, and merges each key's
-    latest window into both serving tables.
-    """
-    use_utc(spark)
-    work = target or work_dir(spark, "batch-backfill")
-    valid, rejected = split_records(read_messages(spark, data_dir))
-    write_quarantine(rejected, f"{work}/quarantine")
-    stats = windows.dimension_window_stats(valid).checkpoint()
-    export_by_day(with_day(stats), f"{work}/windows")
-    _merge_both(spark, data_dir, stats, f"{work}/tables")
-    return stats
-
-
 def pending_ranges(messages: DataFrame, offsets: DataFrame, group: str) -> DataFrame:
     """Per (topic, partition): what ``group`` has not read yet, up to the last record present."""
     committed = (offsets.where(F.col("group_id") == F.lit(group)).groupBy("topic", "partition")

@@ -3,44 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from taskpulse.config import stream_partitions
-from taskpulse.operators.records import LOG_COLUMNS, check_records, decoded_fields
-from taskpulse.sinks.folders import write_quarantine
+from taskpulse.sinks.landing import land_records
 from taskpulse.streaming.stats import run_until_caught_up
 
 
-def start_ingest(messages: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
-                 available_now: bool = True):
-    """Decode and validate every record; valid changes go to ``table_dir``,
-    rejected records with their payload and reason to ``quarantine_dir``.
+def start_ingest(messages: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Decode and validate every record, and land it in the tables of ``folder``.
 
-    Both outputs of a micro-batch are written to ``batch=<id>`` folders with
-    overwrite, so a batch retried after a failure replaces its own earlier
-    attempt and the checkpoint guarantees every record is landed once.
-    Copies of a record within a micro-batch are exact, and collapse.
+    A batch retried after a failure, or a record that comes again later, adds
+    nothing: the tables know which log positions they hold.
     """
-    checked = check_records(messages, keep=LOG_COLUMNS + ["value"])
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        # Only rejected records keep their payload bytes, so the cached batch is narrow.
-        narrow = batch.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
-        batch = narrow.distinct().persist()
-        try:
-            valid = batch.where(F.col("reject_reason").isNull()).select(*LOG_COLUMNS, *decoded_fields())
-            valid.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
-            rejected = batch.where(F.col("reject_reason").isNotNull()).select(
-                "topic", "partition", "offset", "value", "reject_reason")
-            write_quarantine(rejected, quarantine_dir, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = checked.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: land_records(batch, folder) and None)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     with stream_partitions(messages.sparkSession):
         return writer.start()
 
 
-def run_ingest(messages: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str) -> None:
-    run_until_caught_up(start_ingest(messages, table_dir, quarantine_dir, checkpoint))
+def run_ingest(messages: DataFrame, folder: str, checkpoint: str) -> None:
+    run_until_caught_up(start_ingest(messages, folder, checkpoint))

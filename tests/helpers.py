@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["task_changes", "change_messages", "operator_statistics", "department_statistics",
-          "consumer_offsets", "events"]
+          "consumer_offsets", "events", "open_tasks", "change_messages_next"]
 
 
 def norm(v):

@@ -17,11 +17,12 @@ import job_model as jm
 import payload_model as model
 from helpers import diff, spark_rows
 from taskpulse.config import checkpoint_root, work_dir
-from taskpulse.plans import archive, streams, tables
+from taskpulse.plans import archive, loads, streams, tables
 from taskpulse.schema import CHANGE_SCHEMA
 from taskpulse.sinks.snapshot import latest_version, read_current
 from taskpulse.sources.streams import read_archive_stream, read_topic_stream
 from taskpulse.sources.tables import read_messages
+from taskpulse.sinks.landing import landed_changes, landed_quarantine
 from taskpulse.streaming.ingest import run_ingest
 from taskpulse.streaming.stats import append_to_folder, operator_stats_stream, run_until_caught_up
 
@@ -90,7 +91,7 @@ def test_backfill_from_topic_keeps_every_window(spark, data_dir):
     changes = [d[1:] for _, d in jm.valid_records(data_dir)]
     wins = jm.windows(changes)
     want = Counter({(k[0], k[1], k[1] + jm.MINUTE, k[2], k[3], v): 1 for k, v in wins.items()})
-    got = spark_rows(tables.task_stats_batch_backfill(spark, data_dir))
+    got = spark_rows(loads.task_stats_batch_backfill(spark, data_dir))
     assert got == want, diff(got, want)
 
 
@@ -203,13 +204,12 @@ def test_ingest_resumes_without_duplicates(spark, sf001):
     early = messages.timestamp < dt.datetime(2026, 3, 9)
     for part, rows in enumerate((messages.where(early), messages.where(~early)), start=1):
         rows.write.mode("overwrite").parquet(f"{work}/topic/change_messages.parquet/arrival={part}")
-        run_ingest(read_topic_stream(spark, f"{work}/topic"), f"{work}/changes", f"{work}/quarantine",
-                   f"{work}/checkpoint")
-    landed = spark.read.parquet(f"{work}/changes")
+        run_ingest(read_topic_stream(spark, f"{work}/topic"), f"{work}/records", f"{work}/checkpoint")
+    landed = landed_changes(spark, f"{work}/records")
     want = Counter((r["partition"], r["offset"]) for r, _ in jm.valid_records(sf001))
     got = Counter((r["partition"], r["offset"]) for r in landed.select("partition", "offset").collect())
     assert got == want, diff(got, want)
-    rejected = spark.read.parquet(f"{work}/quarantine")
+    rejected = landed_quarantine(spark, f"{work}/records")
     assert rejected.count() == rejected.select("partition", "offset").distinct().count() > 0
 
 
@@ -310,3 +310,14 @@ def test_tables_in_a_lasting_folder_are_merged_again(spark, odd, tmp_path):
     assert first == again
     days, same = (spark_rows(tables.export_window_stats_by_day(spark, odd, target=str(tmp_path))) for _ in range(2))
     assert days == same
+
+
+def test_local_times_skip_an_hour_in_spring(spark, sf0001):
+    from zoneinfo import ZoneInfo
+
+    to_utc = lambda t: t.replace(tzinfo=ZoneInfo("America/New_York")).astimezone(dt.timezone.utc).replace(tzinfo=None)
+    changes = [(*d[1:6], to_utc(d[6])) for _, d in jm.valid_records(sf0001)]
+    wins = jm.closed(jm.windows(changes), changes)
+    want = Counter({(k[0], k[1], k[1] + jm.MINUTE, k[2], k[3], v): 1 for k, v in wins.items()})
+    got = spark_rows(streams.stream_window_stats_source_zone(spark, sf0001))
+    assert got == want, diff(got, want)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import job_model as jm
 from helpers import diff, spark_rows
-from taskpulse.plans import archive, tables, topic
+from taskpulse.plans import archive, loads, tables, topic
 from taskpulse.sinks.folders import write_days
 
 
@@ -177,7 +177,7 @@ def test_corrections_bring_streamed_folders_to_batch_counts(spark, sf001):
     export_by_day(with_day(streamed), folder)
     topic.late_window_corrections(spark, sf001, window_dir=folder)
     after = spark.read.parquet(folder).select("dimension", "window_start", "window_end", "member", "status", "count")
-    full = tables.task_stats_batch_backfill(spark, sf001)
+    full = loads.task_stats_batch_backfill(spark, sf001)
     missing = full.join(after, ["dimension", "window_start", "member", "status"], "left_anti")
     # Only windows made of late changes that net to zero have no streamed row and no correction.
     assert missing.where("count != 0").count() == 0
