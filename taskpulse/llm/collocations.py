@@ -8,7 +8,8 @@ all lengths are so counted side by side, and most of them never.
 
 What has been seen often enough is marked, with the step of it, in a table of
 fixed size that phrases share by hash.  A wrong mark costs a needless count, no
-more: at the end the marked phrases are counted by their words.
+more.  Until the end phrases go by keys of 64 bits; only frequent ones are
+spelled out.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from taskpulse.llm.store import saved
 
 SHARDS = 2
 MARKS = 1 << 25  # places in the table of frequent phrases, a byte each
+EARLY = 16  # one text in so many is read first to spell out phrases
 UNKNOWN_LANGUAGE = "und"
 
 #: Bytes that end a piece of text; no phrase goes across them.
@@ -114,23 +116,28 @@ def _count_active(step: int, sent: Broadcast, longest: int, shards: int):
     return count
 
 
-def _count_marked(sent: Broadcast, longest: int):
-    """Counts marked phrases by their words; a line with 0 words counts the words of a language."""
+def _name_marked(sent: Broadcast, longest: int):
+    """Spells out marked phrases, with 0 for ``n``; a line with an empty phrase counts the words of a language."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = _unpacked(sent)
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, names = _unpacked(sent), ["key", "lang", "phrase", "n"]
         for batch in batches:
             for found, langs in _read(batch, longest):
                 used, times = np.unique(found.rows, return_counts=True)
-                yield pa.RecordBatch.from_arrays([langs.take(pa.array(used)), pa.array([""] * len(used), pa.string()), pa.array(np.zeros(len(used), np.int32)),
-                                                  pa.array(times)], ["lang", "phrase", "words", "n"])
+                none = np.zeros(len(used), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(none), langs.take(pa.array(used)), pa.array([""] * len(used), pa.string()), pa.array(times)], names)
                 for n in range(1, longest + 1):
                     at = np.flatnonzero(found.whole[n - 1] & (_marked(marks, found.keys[n - 1]) > 0))
-                    _, first, times = np.unique(found.keys[n - 1][at], return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([langs.take(pa.array(found.rows[at[first]])), found.spelled(at[first], n),
-                                                      pa.array(np.full(len(first), n, np.int32)), pa.array(times)], ["lang", "phrase", "words", "n"])
+                    own, first = np.unique(found.keys[n - 1][at], return_index=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), langs.take(pa.array(found.rows[at[first]])), found.spelled(at[first], n),
+                                                      pa.array(np.zeros(len(own), np.int64))], names)
 
-    return count
+    return name
+
+
+def _places(keys: DataFrame) -> np.ndarray:
+    """Where the marks of these keys are; there are no more of them than places."""
+    return keys.select(F.col("key").bitwiseAND(MARKS - 1).cast("int").alias("place")).distinct().toArrow().column("place").to_numpy()
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30, shards: int = SHARDS) -> DataFrame:
@@ -142,30 +149,41 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     spark = docs.sparkSession
     path = work_dir(spark, "shards")
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    rows.where("text is not null").withColumn("shard", F.monotonically_increasing_id() % shards).write.partitionBy("shard").parquet(path)
-    texts = spark.read.schema("lang string, text string, shard int").parquet(path)
+    number = F.monotonically_increasing_id()
+    rows.where("text is not null").withColumn("shard", number % shards).withColumn("early", F.floor(number / shards) % EARLY == 0).write.partitionBy(
+        "shard", "early").parquet(path)
+    texts = spark.read.schema("lang string, text string, shard int, early boolean").parquet(path)
 
     marks = np.zeros(MARKS, np.uint8)
-    held, step, last = None, 0, shards - 1
+    held, frequent, step, last = None, None, 0, shards - 1
     while step <= last:
         sent = spark.sparkContext.broadcast(_packed(marks))
         counted = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             _count_active(step, sent, longest, shards), "key long, since int, words int, n long")
         counts = saved((held.unionByName(counted) if held else counted).groupBy("key", "since", "words").agg(F.sum("n").alias("n")), "phrase-counts")
-        often = counts.where(F.col("n") >= least).select(F.col("key").bitwiseAND(MARKS - 1).cast("int").alias("place"), (F.col("words") < longest).alias("grows"))
-        reached = often.groupBy("place").agg(F.max("grows").alias("grows")).toArrow()
-        places = reached.column("place").to_numpy()
-        new = marks[places] == 0
+        often = counts.where(F.col("n") >= least)
+        shorter, places = _places(often.where(F.col("words") < longest)), _places(often)
         step += 1
-        marks[places[new]] = step
-        if (new & reached.column("grows").to_numpy()).any():
+        if (marks[shorter] == 0).any():
             last = max(last, step + shards - 1)
+        marks[places[marks[places] == 0]] = step
         held = counts.where(F.col("since") + shards > step)
+        done = often.where(F.col("since") + shards <= step).select("key", "words", "n")
+        frequent = frequent.unionByName(done) if frequent else done
         sent.unpersist()
 
-    sent = spark.sparkContext.broadcast(_packed(marks))
-    found = texts.select("lang", "text").mapInArrow(_count_marked(sent, longest), "lang string, phrase string, words int, n long")
-    return saved(found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+    # Some of the texts have nearly all frequent phrases; the others are asked for the rest only.
+    frequent, names = saved(frequent, "frequent"), None
+    for early in (True, False):
+        wanted = frequent.join(names, "key", "left_anti") if names else frequent
+        marks = np.zeros(MARKS, np.uint8)
+        marks[_places(wanted)] = 1
+        sent = spark.sparkContext.broadcast(_packed(marks))
+        found = texts.where(F.col("early") == early).select("lang", "text").mapInArrow(_name_marked(sent, longest), "key long, lang string, phrase string, n long")
+        found = saved(found.groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n")), "names")
+        names = names.unionByName(found).groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n")) if names else found
+    sizes = names.where("phrase = ''").select("lang", "phrase", F.lit(0).alias("words"), "n")
+    return saved(names.where("phrase <> ''").drop("n").join(frequent, "key").select("lang", "phrase", "words", "n").unionByName(sizes), "phrases")
 
 
 def _with_cuts(phrases: DataFrame) -> DataFrame:
