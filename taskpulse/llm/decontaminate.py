@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taskpulse.llm import words
+from taskpulse.llm.store import free_name
 
 WINDOW, LITERAL_WORDS, LEAST_SHARE = 8, 4, 0.5
 QUOTED_WORDS = 13  # so many words in a row, or a shorter item as a whole, are a quote
+PHRASE_WORDS = 5  # an item of fewer words must fill a sentence or line, as it may be a common expression
 ITEMS_AT_ONCE = 20_000  # bounds what every task holds
 
 #: Units of measure, time and money that may follow a number.
@@ -50,8 +52,8 @@ def _unit_hashes() -> np.ndarray:
     return words.hash_spans(data, offsets[:-1], offsets[1:], _VALUES)
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words in two readings, what they stand for, and the number of words before each row.
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words in two readings, what they stand for, the number of words before each row, and which words start a sentence or line.
 
     A name is a capitalised word.  At the start of a sentence it may be any
     other word too: the first reading takes it as that, the second as a name.
@@ -59,7 +61,7 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     starts, ends, bounds = words.find_words(data, offsets, _GAP)
     fillers = words.hash_spans(data, starts, ends, _VALUES)
     if not len(starts):
-        return fillers, fillers, fillers, bounds
+        return fillers, fillers, fillers, bounds, np.zeros(0, bool)
     sums = lambda table: np.concatenate(([0], np.cumsum(table[data])))
     digits, stops = sums(_DIGIT), sums(_STOP)
     number = digits[ends] - digits[starts] == ends - starts
@@ -68,10 +70,11 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     before = np.concatenate(([0], ends[:-1]))
     second = np.minimum(starts + 1, len(data) - 1)
     capital = _UPPER[data[starts]] & _LOWER[data[second]] & (ends - starts > 1)
-    name = capital & follows & (stops[starts] == stops[before])
+    begins = ~follows | (stops[starts] != stops[before])
+    name = capital & ~begins
     unit = np.isin(fillers, _unit_hashes()) & follows & np.concatenate(([False], number[:-1]))
     plain, named = (np.select([number, x, unit], [_NUMBER, _NAME, _UNIT], fillers) for x in (name, capital))
-    return plain, named, fillers, bounds
+    return plain, named, fillers, bounds, begins
 
 
 def _windows(template: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +92,7 @@ class Questions:
         quotes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
         for number, (_, text) in enumerate(items):
             data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-            plain, named, fillers, _ = templates(data, np.array([0, len(data)]))
+            plain, named, fillers, _, _ = templates(data, np.array([0, len(data)]))
             if size := min(len(fillers), QUOTED_WORDS):
                 own = words.hash_windows(fillers, size)
                 quotes[size].append((own, np.stack((np.full(len(own), number), np.arange(len(own))))))
@@ -110,14 +113,17 @@ class Questions:
             order = np.argsort(own, kind="stable")
             self.quotes[size] = own[order], places[:, order]
 
-    def quoted_in(self, fillers: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+    def quoted_in(self, fillers: np.ndarray, bounds: np.ndarray, begins: np.ndarray) -> set[tuple[int, int, int]]:
         """Row, item and shift of every quote."""
-        found = set()
+        found, edges = set(), np.append(begins, True)
+        edges[bounds] = True
         for size, (known, places) in self.quotes.items():
             hashes = words.hash_windows(fillers, size)
             at = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
             rows = np.searchsorted(bounds, at, "right") - 1
             inside = at + size <= bounds[rows + 1]
+            if size < PHRASE_WORDS:
+                inside &= edges[at] & edges[at + size]
             at, rows = at[inside], rows[inside]
             for place, row, left, right in zip(at.tolist(), rows.tolist(), np.searchsorted(known, hashes[at], "left"), np.searchsorted(known, hashes[at], "right"), strict=True):
                 found.update((row, item, place - own) for item, own in places[:, left:right].T.tolist())
@@ -150,19 +156,20 @@ class Questions:
         return sorted((self.ids[k], len(x) / self.parts[k][3]) for k, x in covered.items()), refuted
 
 
-def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", least_share: float = LEAST_SHARE) -> DataFrame:
+def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", least_share: float = LEAST_SHARE,
+               name: str = "leaked_items") -> DataFrame:
     """Add ``leaked_items``: ids of the benchmark items of which a row has at least ``least_share`` of the windows, or a quote.
 
-    A quote is ``QUOTED_WORDS`` words in a row, or the whole of a shorter item,
-    be it a single word; it does not count where the words around it are the
+    A quote is ``QUOTED_WORDS`` words in a row, or the whole of a shorter item;
+    one of fewer than ``PHRASE_WORDS`` words must fill a sentence or line.  It does not count where the words around it are the
     item's with contradictory fillers.  ``benchmark`` has ``item_id`` and ``text``; items
     without words, and null texts, match nothing.  Larger benchmarks are taken in
-    blocks, each against all rows.  A column ``leaked_items`` is replaced.
+    blocks, each against all rows.  The column is called ``name``; one of that name is replaced.
     """
     spark = docs.sparkSession
-    docs = docs.drop("leaked_items")
+    docs = docs.drop(name)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("question")).dropna()
-    marked = docs.withColumn("leaked_items", F.array().cast("array<long>"))
+    marked = docs.withColumn(name, F.array().cast("array<long>"))
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(blocks)) == block)
@@ -177,7 +184,7 @@ def _matcher(questions, text: str, least_share: float):
         for batch in batches:
             found: list[list[int]] = batch.column(batch.num_columns - 1).to_pylist()
             for first, last, data, offsets in words.slices(batch.column(batch.schema.get_field_index(text))):
-                plain, named, fillers, bounds = templates(data, offsets)
+                plain, named, fillers, bounds, begins = templates(data, offsets)
                 places, matched, refuted = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], set()
                 for template in (plain, named) if len(plain) >= WINDOW and len(asked.hashes) else ():
                     hashes, telling = _windows(template)
@@ -194,7 +201,7 @@ def _matcher(questions, text: str, least_share: float):
                     shares, against = asked.found_in(fillers, at[own], hashes[own])
                     found[first + row] = sorted({*found[first + row], *(k for k, share in shares if share >= least_share)})
                     refuted |= against
-                for row, item, shift in asked.quoted_in(fillers, bounds):
+                for row, item, shift in asked.quoted_in(fillers, bounds, begins):
                     if (item, shift) not in refuted:
                         found[first + row] = sorted({*found[first + row], asked.ids[item]})
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.list_(pa.int64()))], batch.schema.names)
@@ -204,4 +211,5 @@ def _matcher(questions, text: str, least_share: float):
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` in which no benchmark item is found."""
-    return mark_leaks(docs, benchmark, text).where(F.size("leaked_items") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
+    name = free_name(docs, "leaked_items")
+    return mark_leaks(docs, benchmark, text, name=name).where(F.size(name) == 0).drop(name)

@@ -101,14 +101,15 @@ class Identifier:
         return self.names[best], float(1 - distance[best] / (self.size * len(own)))
 
 
-def identify(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row; columns of these names are replaced.
+def identify(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text",
+             names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the predicted language and its score to every row, in columns of these ``names``; what has them is replaced.
 
     A null text, or one without any letter, gets ``und`` and score 0.  Equal
     distances go to the first language by name.
     """
-    docs = docs.drop("lang_pred", "score")
-    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    docs = docs.drop(*names)
+    schema = T.StructType([*docs.schema, T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())])
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = Identifier(profiles)

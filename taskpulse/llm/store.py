@@ -21,6 +21,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it; case doesn't tell columns apart."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_hash(text: str = "text") -> Column:
     """Tells apart texts of rows that share an id; with the id, the key by which decisions find their rows."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))

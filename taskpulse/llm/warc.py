@@ -26,7 +26,8 @@ def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     scheme, mark, rest = path.partition(":")
     if not mark or "/" in scheme:
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(path if rest.startswith("//") else f"{scheme}://{rest}")
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme  # Hadoop's names for the same store
+    return fs.FileSystem.from_uri(f"{scheme}:{rest}" if rest.startswith("//") else f"{scheme}://{rest}")
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
@@ -151,7 +152,8 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                     if rows:
                         yield _batch(rows)
 
-    return manifest.select("file").repartition("file").mapInArrow(read, _FIELDS)
+    # With a number given, the few small rows stay apart, and so files are read side by side.
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(read, _FIELDS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -251,3 +251,25 @@ def test_segmentations_are_drawn_without_replacement():
         assert abs(second[ids] / 3000 - sum(p * own / (1 - p) for other, p in chance.items() if other != ids)) < 0.04
     odd = [None, "", "  a  b\n", "日本語 " * 50, "x" * 3000, "\U0001f600é"]
     assert all(r["decoded"] for r in segmentation._sample(vocabulary, pa.array(range(6)), list(range(6)), odd, 3).to_pylist())
+
+
+def test_short_items_must_fill_a_sentence(spark):
+    items = spark.createDataFrame([(1, "the"), (2, "Who knows?")], "item_id long, text string")
+    texts = [(1, "Over the hills, and the sea."), (2, "Nobody who knows him would say so."), (3, "I asked. Who knows? They left."), (4, "first line\nthe\nlast line")]
+    found = decontaminate.mark_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items)
+    assert {r.doc_id: r.leaked_items for r in found.collect()} == {1: [], 2: [], 3: [2], 4: [1]}
+
+
+def test_stages_leave_columns_of_the_same_name_alone(spark):
+    rows = [(k, f"These are plain words of document number {k}, and they are English.", "en", 7.0, "mine", [3]) for k in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, Score double, lang_pred string, leaked_items array<long>")
+    items = spark.createDataFrame([(1, "never found")], "item_id long, text string")
+    for kept in (corpus_pipeline.keep_known_languages(spark, docs, ""), decontaminate.drop_leaks(docs, items)):
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(k, f"http://a/{k}", f"<p>{k}</p>" * 200) for k in range(60)], "page_id long, url string, html string")
+    manifest = warc.write_archives(pages, str(tmp_path / "out"), "2026-01-01T00:00:00Z", file_bytes=500)
+    tasks = warc.read_archives(manifest, str(tmp_path / "out")).selectExpr("spark_partition_id() as task").distinct().count()
+    assert manifest.count() >= tasks > 1
