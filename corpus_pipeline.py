@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.llm import decontaminate, exact_dedup, language, near_dedup, segmentation
 from taskpulse.llm.queries import piece_model, table
-from taskpulse.llm.store import saved
+from taskpulse.llm.store import free_name, saved
 
 #: Below this fit, a text is in none of the languages known.
 LEAST_LANGUAGE_SCORE = 0.1
@@ -21,9 +21,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     profiles = language.train_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, profiles)
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*[F.col(f"`{c}`") for c in docs.columns])
+    names = free_name(docs, "lang_pred"), free_name(docs, "score")
+    known = (F.col(names[0]) != language.UNKNOWN) & (F.col(names[1]) >= LEAST_LANGUAGE_SCORE)
+    return language.identify(docs, profiles, names=names).where(known).drop(*names)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
