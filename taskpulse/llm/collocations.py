@@ -31,6 +31,7 @@ from taskpulse.llm.store import saved
 SHARDS = 2
 MARKS = 1 << 25  # places in the table of frequent phrases, a byte each
 EARLY = 16  # one text in so many is read first to spell out phrases
+RANKED_PARTS = 64  # of each language's phrases, ranked apart first
 UNKNOWN_LANGUAGE = "und"
 
 #: Bytes that end a piece of text; no phrase goes across them.
@@ -224,7 +225,10 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     weakest = cuts.groupBy("lang", "phrase", F.col("n").alias("a")).agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     alone = weakest.join(_within_longer(phrases), ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (F.col("longer").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * inside))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    best = alone.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A language may have any number of phrases: only the first ones of each part of them meet in one task.
+    order = [F.desc("cut.score"), F.desc("a"), F.asc("phrase")]
+    best = alone.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= top)
     sizes = counts.where("words = 0").select("lang", F.col("n").alias("n"))
     return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
