@@ -136,9 +136,11 @@ def _name_marked(sent: Broadcast, longest: int):
     return name
 
 
-def _places(keys: DataFrame) -> np.ndarray:
-    """Where the marks of these keys are; there are no more of them than places."""
-    return keys.select(F.col("key").bitwiseAND(MARKS - 1).cast("int").alias("place")).distinct().toArrow().column("place").to_numpy()
+def _places(keys: DataFrame, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the marks of these keys are, and whether longer phrases may follow; there are no more of them than places."""
+    place = F.col("key").bitwiseAND(MARKS - 1).cast("int").alias("place")
+    found = keys.groupBy(place).agg(F.min("words").alias("words")).toArrow()
+    return found.column("place").to_numpy(), found.column("words").to_numpy() < longest
 
 
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = 4, least: int = 30, shards: int = SHARDS) -> DataFrame:
@@ -163,11 +165,12 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
             _count_active(step, sent, longest, shards), "key long, since int, words int, n long")
         counts = saved((held.unionByName(counted) if held else counted).groupBy("key", "since", "words").agg(F.sum("n").alias("n")), "phrase-counts")
         often = counts.where(F.col("n") >= least)
-        shorter, places = _places(often.where(F.col("words") < longest)), _places(often)
+        places, grows = _places(often, longest)
+        new = marks[places] == 0
         step += 1
-        if (marks[shorter] == 0).any():
+        if (new & grows).any():
             last = max(last, step + shards - 1)
-        marks[places[marks[places] == 0]] = step
+        marks[places[new]] = step
         held = counts.where(F.col("since") + shards > step)
         done = often.where(F.col("since") + shards <= step).select("key", "words", "n")
         frequent = frequent.unionByName(done) if frequent else done
@@ -178,7 +181,7 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     for early in (True, False):
         wanted = frequent.join(names, "key", "left_anti") if names else frequent
         marks = np.zeros(MARKS, np.uint8)
-        marks[_places(wanted)] = 1
+        marks[_places(wanted, longest)[0]] = 1
         sent = spark.sparkContext.broadcast(_packed(marks))
         found = texts.where(F.col("early") == early).select("lang", "text").mapInArrow(_name_marked(sent, longest), "key long, lang string, phrase string, n long")
         found = saved(found.groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n")), "names")
