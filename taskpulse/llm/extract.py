@@ -34,6 +34,10 @@ ENDED_BY = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
 _SPACE = re.compile(r"\s+")
 
 
+def _words(name: str) -> list[str]:
+    return sorted(set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", name).lower())))
+
+
 class Page(HTMLParser):
     """Reads a page into nodes and the pieces of text in them; unclosed and stray tags are taken as browsers take them."""
 
@@ -44,6 +48,7 @@ class Page(HTMLParser):
         self.letters, self.link_letters = [0, 0], [0, 0]
         self.pieces: list[tuple[int, int, str]] = []  # node, block, text
         self.open: list[tuple[str, int]] = [("root", 1)]
+        self.places: dict[str, list[int]] = {"root": [0]}  # of open elements, by tag
         self.block, self.links, self.hidden = 0, 0, 0
         self.feed(html)
         self.close()
@@ -75,6 +80,7 @@ class Page(HTMLParser):
             self.labels.append(own.get("data-label"))
             self.letters.append(0)
             self.link_letters.append(0)
+        self.places.setdefault(tag, []).append(len(self.open))
         self.open.append((tag, node))
         self.links += tag == "a"
         self.hidden += tag in SKIPPED
@@ -90,15 +96,14 @@ class Page(HTMLParser):
         self._end({tag}, {"root"} if tag not in INLINE else {"root", "p", "div", "td", "li"} - {tag})
 
     def _end(self, tags: set[str], within: set[str]) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] in tags:
-                for tag, _ in self.open[k:]:
-                    self.links -= tag == "a"
-                    self.hidden -= tag in SKIPPED
-                del self.open[k:]
-                return
-            if self.open[k][0] in within:
-                return
+        nearest = lambda names: max((self.places[x][-1] for x in names if self.places.get(x)), default=0)
+        k = nearest(tags)
+        if k and k >= nearest(within):
+            for tag, _ in self.open[k:]:
+                self.places[tag].pop()
+                self.links -= tag == "a"
+                self.hidden -= tag in SKIPPED
+            del self.open[k:]
 
     def handle_data(self, data: str) -> None:
         if self.open[-1][0] == "head" and data.strip():
@@ -125,7 +130,7 @@ class Page(HTMLParser):
             found.append(f"{tag} in {self.tags[self.parents[node]]}")
         if letters:
             found.append(f"links {round(3 * self.link_letters[node] / letters)}")
-        return found + [f"name {x}" for x in sorted(set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", self.names[node]).lower())))]
+        return found + [f"name {x}" for x in _words(self.names[node])] + [f"in name {x}" for x in _words(self.names[self.parents[node]])]
 
 
 class TreeModel:

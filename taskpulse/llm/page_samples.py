@@ -32,6 +32,10 @@ OTHER = {
     "share": ("div.share", "div.social", "ul.share-buttons", "div.follow", "div.social-links"),
 }
 
+#: One comment, and what holds its text.
+COMMENT = ("li", "li.comment", "div.comment", "article.comment", "article.reply", "li.response", "div.reader-comment", "article")
+COMMENT_TEXT = ("article", "div", "article.user-comment", "div.comment-text", "section", "div.message", "article.reply", "div.text")
+
 
 def _element(markup: str, inner: str, label: str | None = None) -> str:
     tag, mark, name = markup.partition("#") if "#" in markup else markup.partition(".")
@@ -53,6 +57,11 @@ def labelled_pages(count: int = 600, seed: int = 3) -> Iterator[str]:
             lambda: f"<section><h2>{words(1, 6)}</h2><p>{words(5, longest)}</p></section>"]
         return "".join(rng.choice(kinds)() for _ in range(rng.randint(1, 9)))
 
+    def comment() -> str:
+        writer = rng.choice(("", f"<b>{words(1, 2)}</b>", f"<footer><b>{words(1, 2)}</b> {link()}</footer>", f"<header>{words(1, 3)}</header>"))
+        inner = f"<p>{words(2, 60)}</p>" * rng.randint(1, 2)
+        return _element(rng.choice(COMMENT), writer + inner if rng.random() < 0.4 else _element(rng.choice(COMMENT_TEXT), writer + inner))
+
     def aside(kind: str) -> str:
         markup = OTHER[kind][0] if rng.random() < 0.4 else rng.choice(OTHER[kind])
         if kind in ("menu", "share"):
@@ -61,8 +70,7 @@ def labelled_pages(count: int = 600, seed: int = 3) -> Iterator[str]:
         elif kind == "form":
             inner = f"<label>{words(1, 4)}</label><input><p>{words(1, 12)}</p>"
         elif kind == "comments":
-            inner = "".join(rng.choice((f"<p>{words(2, 60)}</p>", f'<div class="comment"><b>{words(1, 2)}</b><p>{words(2, 60)}</p></div>', f"<li>{words(2, 50)}</li>"))
-                            for _ in range(rng.randint(1, 5)))
+            inner = "".join(rng.choice((f"<p>{words(2, 60)}</p>", f"<li>{words(2, 50)}</li>", comment(), comment())) for _ in range(rng.randint(1, 5)))
             inner = (f"<h3>{words(1, 3)}</h3>" if rng.random() < 0.5 else "") + inner
         elif kind == "header":
             inner = rng.choice((f"<h1>{words(1, 4)}</h1>", f"<h1>{link()}</h1><p>{words(1, 8)}</p>", words(1, 6), f"<div>{link()}</div><p>{words(1, 8)}</p>"))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +227,35 @@ def test_main_text():
     assert right / total > 0.95
 
 
+def test_main_text_leaves_out_lists_of_comments():
+    model = extract.TreeModel(page_samples.labelled_pages())
+    # The page and its comments are made up for this test.
+    page = ('<nav><a href="/">Home</a></nav><article class="post"><h1>The garden</h1><p>The garden lies by the river and was laid out long ago.</p>'
+            "<p>It has nine kinds of roses and a small pond.</p></article>{}<footer>Copyright</footer>")
+    comments = ('<ol class="comment-list"><li class="comment"><article class="comment-body"><footer class="comment-meta"><b class="fn">Ann</b> says:</footer>'
+                '<div class="comment-content"><p>What a lovely garden, I was there last summer.</p></div></article></li>'
+                '<li class="comment"><article class="comment-body"><p>Not for me, far too many roses.</p></article></li></ol>')
+    for found in (comments, f'<div id="comments" class="comments-area"><h2 class="comments-title">Two thoughts</h2>{comments}</div>'):
+        assert model.main_text(page.format(found)) == model.main_text(page.format("")) != ""
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for opened, closed in (("<div>", "</div>"), ("<td><p>", ""), ("<ul><li>", "</li></ul>")):
+        begin = time.process_time()
+        assert len(extract.Page(opened * 50_000 + "x" + closed * 50_000).tags) >= 50_000
+        assert time.process_time() - begin < 10  # walking up from each element takes minutes
+
+
+def test_extraction_from_tables(spark):
+    model = extract.TreeModel(page_samples.labelled_pages(50))
+    pages = spark.createDataFrame([(1, "<p>One &amp; two</p>", "old", "a"), (2, None, None, None), (2, None, None, None), (None, "", "x", "b")],
+                                  "page_id long, html string, Text string, extra string")
+    found = extract.extract_main_text(pages, model)
+    assert found.columns == ["page_id", "extra", "text"]
+    assert sorted(found.collect(), key=str) == sorted([(1, "a", "One & two"), (2, None, ""), (2, None, ""), (None, "b", "")], key=str)
+    assert extract.extract_main_text(pages.where("false"), model).count() == 0
+
+
 def test_archives_give_back_all_pages(spark, tmp_path):
     rows = [(3, "http://a/ b", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://c", None), (4, "http://d", ""), (None, "x", "<p>é</p>"), (9, "y", "z" * 9000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
