@@ -9,7 +9,9 @@ runs whose hash occurs again need their contents compared.
 Documents lie in parts, runs are sent to buckets.  Everything that moves
 between the two is packed into one binary row for each part and bucket, and
 equal runs of a part are sent once, so a passage that many documents share
-costs little more than a rare one.
+costs little more than a rare one.  A short line that is common in different
+surroundings would bring all of these together.  Runs with such a hash are sent
+window by window, each to the bucket of its own contents.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from taskpulse.llm.store import text_hash
 
 PART_BYTES = 1 << 22
 BUCKETS_PER_PART = 2
+COMMON_RUNS = 2048  # different runs with one hash, from which on their windows are dealt out singly
 _PACKED = "part int, bucket int, packed binary"
 _NO_ID = np.iinfo(np.int64).max
 _ALL = np.iinfo(np.uint32).max  # as the end of a range: up to the last window
@@ -61,12 +64,16 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - step)], values[width - step:]) if width > step else values
 
 
-def _runs_of(data: np.ndarray, offsets: np.ndarray, kind: Kind) -> Runs | None:
-    if kind.by_word:
+def _units(data: np.ndarray, offsets: np.ndarray, by_word: bool) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of every unit, and the number of units before each row."""
+    if by_word:
         starts, ends, bounds = words.find_words(data, offsets)
-        units = words.hash_spans(data, starts, ends)
-    else:
-        starts, ends, bounds, units = np.arange(len(data)), np.arange(1, len(data) + 1), offsets, words.mix(data.astype(np.uint64) + np.uint64(7))
+        return starts, ends, bounds, words.hash_spans(data, starts, ends)
+    return np.arange(len(data)), np.arange(1, len(data) + 1), offsets, words.mix(data.astype(np.uint64) + np.uint64(7))
+
+
+def _runs_of(data: np.ndarray, offsets: np.ndarray, kind: Kind) -> Runs | None:
+    starts, ends, bounds, units = _units(data, offsets, kind.by_word)
     if len(units) < kind.size:
         return None
     seeds = words.hash_windows(units, kind.seed)
@@ -107,6 +114,38 @@ def _first_equal(runs: Runs) -> np.ndarray:
     return first[inverse]
 
 
+class Windows(NamedTuple):
+    """Windows that are sent singly."""
+
+    run: np.ndarray
+    shift: np.ndarray  # number within the run
+    hash: np.ndarray
+    bodies: list[bytes]
+
+
+def _single_windows(bodies: list[np.ndarray], split: np.ndarray, runs: Runs, ids: np.ndarray, kind: Kind) -> tuple[Windows, list[np.ndarray]]:
+    """The first ones of equal windows in the runs ``split``; and run, begin and end of those that start later in this part."""
+    data, offsets = np.concatenate(bodies), np.cumsum([0, *map(len, bodies)])
+    starts, ends, bounds, units = _units(data, offsets, kind.by_word)
+    count = runs.count[split]
+    run = np.repeat(np.arange(len(split)), count)
+    shift = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    at = bounds[run] + shift
+    hashes = words.hash_windows(units, kind.size)[at]
+    run = split[run]
+    own, place = ids[runs.row[run]], runs.start[run] + shift
+    order = np.lexsort((place, own, hashes))
+    new = np.concatenate(([True], hashes[order[1:]] != hashes[order[:-1]]))
+    first = np.zeros(len(order), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later = (own > own[first]) | (kind.by_start & (own == own[first]) & (place > place[first]))
+    sent, found = np.flatnonzero(~later), np.flatnonzero(later)
+    low, high = starts[at[sent]].tolist(), ends[at[sent] + kind.size - 1].tolist()
+    body = data.tobytes()
+    windows = Windows(run[sent], shift[sent], hashes[sent], [body[a:b] for a, b in zip(low, high, strict=True)])
+    return windows, [run[found].astype(np.uint32), shift[found].astype(np.uint32), (shift[found] + 1).astype(np.uint32)]
+
+
 def _pack(part: int, groups: np.ndarray, columns: list[np.ndarray], to_part: bool) -> pa.Table:
     """One row for each value of ``groups``, with its share of the columns."""
     order = np.argsort(groups, kind="stable")
@@ -135,54 +174,74 @@ def find_repeats(docs: DataFrame, kind: Kind, finish: Callable, result: str, tex
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash(text).alias("text_hash"), F.coalesce(text, F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // PART_BYTES))
+    parts, common_runs = max(1, -(-size // PART_BYTES)), COMMON_RUNS
     rows = rows.select(F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(parts)).cast("int").alias("part"), "*")
     bucket_of = lambda seeds: (seeds % np.uint64(parts * BUCKETS_PER_PART)).astype(np.int64)
     short = lambda seeds: (seeds >> np.uint64(32)).astype(np.uint32)
 
     def seeds_of(key: tuple, table: pa.Table) -> pa.Table:
         runs = _part(table, kind)[2]
-        seeds, counts = np.unique(np.concatenate((runs.seed, runs.seed[runs.again])), return_counts=True)
-        return _pack(key[0].as_py(), bucket_of(seeds), [short(seeds), (counts > 1).astype(np.uint8)], to_part=False)
+        seeds, inverse, counts = np.unique(runs.seed, return_inverse=True, return_counts=True)
+        more = (counts > 1) | (np.bincount(inverse, runs.again, len(seeds)) > 0)
+        different = np.bincount(inverse, _first_equal(runs) == np.arange(len(inverse)), len(seeds))
+        return _pack(key[0].as_py(), bucket_of(seeds), [short(seeds), more.astype(np.uint8), different.astype(np.uint32)], to_part=False)
 
     def recurring(key: tuple, table: pa.Table) -> pa.Table:
-        found = [_unpack(x, "u4 u1") for x in table.column("packed").to_pylist()]
-        seeds, more = (np.concatenate(x) for x in zip(*found, strict=True))
+        found = [_unpack(x, "u4 u1 u4") for x in table.column("packed").to_pylist()]
+        seeds, more, different = (np.concatenate(x) for x in zip(*found, strict=True))
         owner = np.repeat(table.column("part").to_numpy(), [len(x[0]) for x in found])
         values, inverse, counts = np.unique(seeds, return_inverse=True, return_counts=True)
         again = (counts + np.bincount(inverse, more, len(values)) > 1)[inverse]
-        return _pack(key[0].as_py(), owner[again], [seeds[again]], to_part=True)
+        common = (np.bincount(inverse, different, len(values)) > common_runs)[inverse]
+        return _pack(key[0].as_py(), owner[again], [seeds[again], common[again].astype(np.uint8)], to_part=True)
 
     def contents(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
             return _pack(0, np.zeros(0, np.int64), [], to_part=False)
         table, ids, runs = _part(left, kind)
-        known = np.concatenate([_unpack(x, "u4")[0].astype(np.int64) + (b << 32) for b, x in zip(
-            right.column("bucket").to_pylist(), right.column("packed").to_pylist(), strict=True)])
-        bucket = bucket_of(runs.seed)
-        sent = np.flatnonzero((_first_equal(runs) == np.arange(len(runs.row))) & np.isin(short(runs.seed).astype(np.int64) + (bucket << 32), known))
+        found = [_unpack(x, "u4 u1") for x in right.column("packed").to_pylist()]
+        known = np.concatenate([x.astype(np.int64) + (b << 32) for b, (x, _) in zip(right.column("bucket").to_pylist(), found, strict=True)])
+        common = np.concatenate([x for _, x in found]) > 0
+        bucket, names = bucket_of(runs.seed), short(runs.seed).astype(np.int64)
+        names += bucket << 32
+        first = _first_equal(runs) == np.arange(len(runs.row))
+        sent, split = np.flatnonzero(first & np.isin(names, known[~common])), np.flatnonzero(first & np.isin(names, known[common]))
         bodies, pieces = table.column("text").combine_chunks(), {}
-        for first, last, data, offsets in words.slices(bodies):
-            for k in sent[np.searchsorted(runs.row[sent], first):np.searchsorted(runs.row[sent], last)].tolist():
-                at = offsets[runs.row[k] - first]
-                pieces.setdefault(int(bucket[k]), []).append((k, data[at + runs.low[k]:at + runs.high[k]].tobytes()))
+        to_split = []
+        for begin, end, data, offsets in words.slices(bodies):
+            body = lambda k: data[offsets[runs.row[k] - begin] + runs.low[k]:offsets[runs.row[k] - begin] + runs.high[k]]
+            within = lambda numbers: numbers[np.searchsorted(runs.row[numbers], begin):np.searchsorted(runs.row[numbers], end)].tolist()
+            for k in within(sent):
+                pieces.setdefault(int(bucket[k]), []).append((k, 0, body(k).tobytes()))
+            to_split += [body(k) for k in within(split)]
+        local = _pack(0, np.zeros(0, np.int64), [], to_part=False)
+        if to_split:
+            windows, later = _single_windows(to_split, split, runs, ids, kind)
+            for b, *window in zip(bucket_of(windows.hash).tolist(), windows.run.tolist(), (windows.shift + 1).tolist(), windows.bodies, strict=True):
+                pieces.setdefault(b, []).append(window)
+            # What is settled here already goes back to this part through a bucket of its own.
+            local = _pack(key[0].as_py(), np.full(len(later[0]), -1 - key[0].as_py()), later, to_part=False)
         packed = []
         for own in pieces.values():
-            k = np.array([x for x, _ in own])
-            head = (np.array([len(k)], "i8"), ids[runs.row[k]], k.astype("u4"), runs.start[k].astype("u4"), np.array([len(x) for _, x in own], "u4"))
-            packed.append(b"".join((*(x.tobytes() for x in head), *(x for _, x in own))))
-        return pa.table({"part": pa.array([key[0].as_py()] * len(packed), pa.int32()), "bucket": pa.array(list(pieces), pa.int32()), "packed": pa.array(packed, pa.binary())})
+            k, single = np.array([x for x, _, _ in own]), np.array([x for _, x, _ in own])
+            start = runs.start[k] + np.maximum(single - 1, 0)
+            head = (np.array([len(k)], "i8"), ids[runs.row[k]], *(x.astype("u4") for x in (k, start, np.array([len(x) for _, _, x in own]), single)))
+            packed.append(b"".join((*(x.tobytes() for x in head), *(x for _, _, x in own))))
+        return pa.concat_tables([local, pa.table({"part": pa.array([key[0].as_py()] * len(packed), pa.int32()), "bucket": pa.array(list(pieces), pa.int32()),
+                                                  "packed": pa.array(packed, pa.binary())})])
 
     def solved(key: tuple, table: pa.Table) -> pa.Table:
-        numbers, ids, starts, sizes, bodies, owners = [], [], [], [], [], []
+        if key[0].as_py() < 0:
+            return table
+        numbers, ids, starts, sizes, singles, bodies, owners = [], [], [], [], [], [], []
         for part, packed in zip(table.column("part").to_pylist(), table.column("packed").to_pylist(), strict=True):
             count = int(np.frombuffer(packed, "i8", 1)[0])
             ids.append(np.frombuffer(packed, "i8", count, 8))
-            for into, own in zip((numbers, starts, sizes), np.frombuffer(packed, "u4", 3 * count, 8 + 8 * count).reshape(3, count), strict=True):
+            for into, own in zip((numbers, starts, sizes, singles), np.frombuffer(packed, "u4", 4 * count, 8 + 8 * count).reshape(4, count), strict=True):
                 into.append(own.astype(np.int64))
-            bodies.append(memoryview(packed)[8 + 20 * count:])
+            bodies.append(memoryview(packed)[8 + 24 * count:])
             owners.append(np.full(count, part))
-        numbers, ids, starts, owners = (np.concatenate(x) for x in (numbers, ids, starts, owners))
+        numbers, ids, starts, singles, owners = (np.concatenate(x) for x in (numbers, ids, starts, singles, owners))
         body, offsets = b"".join(bodies), np.concatenate(([0], np.cumsum(np.concatenate(sizes)))).tolist()
         # Of equal snippets only the earliest is searched.
         distinct, source = {}, np.zeros(len(ids), np.int64)
@@ -203,7 +262,9 @@ def find_repeats(docs: DataFrame, kind: Kind, finish: Callable, result: str, tex
         later = np.flatnonzero(later)
         found = (np.concatenate((snippet, np.repeat(same, high - low), later)), np.concatenate((begin, begin[shared], np.zeros(len(later), np.int64))),
                  np.concatenate((end, end[shared], np.full(len(later), _ALL))))
-        return _pack(key[0].as_py(), owners[found[0]], [x.astype(np.uint32) for x in (numbers[found[0]], *found[1:])], to_part=True)
+        single = singles[found[0]]  # 0 for a whole run, else the number of the window, from 1
+        begin, end = np.where(single > 0, single - 1, found[1]), np.where(single > 0, single, found[2])
+        return _pack(key[0].as_py(), owners[found[0]], [x.astype(np.uint32) for x in (numbers[found[0]], begin, end)], to_part=True)
 
     def finished(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         table, ids, runs = _part(left, kind)

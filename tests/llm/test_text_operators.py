@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -122,9 +123,27 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-@pytest.fixture
-def small_parts(monkeypatch):
+def test_surroundings_of_a_common_line_do_not_meet_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "COMMON_RUNS", 100)
+    line = "please read these fourteen words of notice before you go on to the rest"
+
+    def solve(data, offsets, ids, starts, size):
+        (tmp_path / f"{len(ids)}-{uuid.uuid4()}").touch()
+        return phrases._locate(data, offsets, ids, starts, size)
+
+    rng = random.Random(5)
+    rows = [(k, " ".join([*(str(rng.random()) for _ in range(20)), line, *(str(rng.random()) for _ in range(20))])) for k in range(3000)]
+    kind = repeats.Kind(by_word=True, size=20, seed=6, by_start=True, solve=solve)
+    found = repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string"), kind, phrases._kept_words, "kept string, n_words long, n_removed long")
+    assert found.agg({"n_removed": "sum"}).first()[0] == 0
+    assert 0 < max(int(x.name.split("-")[0]) for x in tmp_path.iterdir()) < 1000
+
+
+@pytest.fixture(params=[repeats.COMMON_RUNS, 3, 0])  # runs are dealt out whole, some of them by window, all by window
+def small_parts(monkeypatch, request):
     monkeypatch.setattr(repeats, "PART_BYTES", 4000)
+    monkeypatch.setattr(repeats, "COMMON_RUNS", request.param)
 
 
 def test_repeated_phrases(docs, none, small_parts):
