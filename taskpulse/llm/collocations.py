@@ -49,17 +49,20 @@ def _salt(lang: str) -> int:
 class Phrases:
     """The words of some texts, and keys of the phrases that begin at each."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, salts: np.ndarray, longest: int):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, salts: np.ndarray):
         self.data = data
         self.starts, self.ends, bounds = words.find_words(data, offsets, _GAPS)
         self.rows = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-        pieces = np.cumsum(BREAKS[data])[self.starts] + self.rows
-        hashes = words.hash_spans(data, self.starts, self.ends, _VALUES)
+        self.pieces = np.cumsum(BREAKS[data])[self.starts] + self.rows
+        self.hashes, self.salts = words.hash_spans(data, self.starts, self.ends, _VALUES), salts
         self.keys, self.whole = [], []
-        for n in range(1, longest + 1):
-            keys = words.hash_windows(hashes, n)
-            self.keys.append(words.mix(keys ^ salts[self.rows[:len(keys)]] ^ np.uint64(n)))
-            self.whole.append(pieces[:len(keys)] == pieces[n - 1:][:len(keys)])
+
+    def lengthen(self) -> None:
+        """Add the keys of phrases one word longer, and whether these lie within a piece."""
+        n = len(self.keys) + 1
+        keys = words.hash_windows(self.hashes, n)
+        self.keys.append(words.mix(keys ^ self.salts[self.rows[:len(keys)]] ^ np.uint64(n)))
+        self.whole.append(self.pieces[:len(keys)] == self.pieces[n - 1:][:len(keys)])
 
     def spelled(self, firsts: np.ndarray, n: int) -> pa.Array:
         """The phrases of ``n`` words from these words on, in lower case, with one space between words."""
@@ -74,12 +77,12 @@ class Phrases:
         return pa.Array.from_buffers(pa.large_string(), len(firsts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(letters)]).cast(pa.string())
 
 
-def _read(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[Phrases, pa.Array]]:
+def _read(batch: pa.RecordBatch) -> Iterator[tuple[Phrases, pa.Array]]:
     langs = batch.column("lang")
     known = langs.dictionary_encode()
     salts = np.array([_salt(x) for x in known.dictionary.to_pylist()], np.uint64)[known.indices.to_numpy(zero_copy_only=False)] if len(langs) else np.zeros(0, np.uint64)
     for first, last, data, offsets in words.slices(batch.column("text")):
-        yield Phrases(data, offsets, salts[first:last], longest), langs.slice(first, last - first)
+        yield Phrases(data, offsets, salts[first:last]), langs.slice(first, last - first)
 
 
 def _packed(marks: np.ndarray) -> bytes:
@@ -101,12 +104,16 @@ def _count_active(step: int, sent: Broadcast, longest: int, shards: int):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = _unpacked(sent)
         for batch in batches:
-            for found, _ in _read(batch, longest):
+            for found, _ in _read(batch):
                 for n in range(1, longest + 1):
+                    if n > 1:
+                        parts = _marked(marks, found.keys[n - 2])
+                        if not parts.any():
+                            break  # nor can longer ones be active
+                    found.lengthen()
                     keys, active = found.keys[n - 1], found.whole[n - 1]
                     since = np.zeros(len(keys), np.uint8)
                     if n > 1:
-                        parts = _marked(marks, found.keys[n - 2])
                         since = np.maximum(parts[:-1], parts[1:])[:len(keys)]
                         active = active & (parts[:-1] > 0)[:len(keys)] & (parts[1:] > 0)[:len(keys)]
                     active = active & (step - since.astype(np.int64) < shards)
@@ -123,11 +130,12 @@ def _name_marked(sent: Broadcast, longest: int):
     def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, names = _unpacked(sent), ["key", "lang", "phrase", "n"]
         for batch in batches:
-            for found, langs in _read(batch, longest):
+            for found, langs in _read(batch):
                 used, times = np.unique(found.rows, return_counts=True)
                 none = np.zeros(len(used), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(none), langs.take(pa.array(used)), pa.array([""] * len(used), pa.string()), pa.array(times)], names)
                 for n in range(1, longest + 1):
+                    found.lengthen()
                     at = np.flatnonzero(found.whole[n - 1] & (_marked(marks, found.keys[n - 1]) > 0))
                     own, first = np.unique(found.keys[n - 1][at], return_index=True)
                     yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), langs.take(pa.array(found.rows[at[first]])), found.spelled(at[first], n),
