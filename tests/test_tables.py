@@ -187,8 +187,8 @@ def test_corrections_bring_streamed_folders_to_batch_counts(spark, sf001):
 
 
 @pytest.mark.parametrize("dimension", ["operator", "department"])
-def test_both_merge_plans_agree(spark, data_dir, dimension):
-    from taskpulse.operators.upsert import merge_windows
+def test_merge_equals_a_plain_model(spark, data_dir, dimension):
+    from taskpulse.operators.upsert import merge_windows, refuse_constraint_breakers
     from taskpulse.operators.windows import department_window_stats, operator_window_stats
     from taskpulse.sinks.snapshot import with_table_types
     from taskpulse.sources.tables import read_changes, read_table
@@ -196,6 +196,10 @@ def test_both_merge_plans_agree(spark, data_dir, dimension):
     stats = (operator_window_stats if dimension == "operator" else department_window_stats)(
         read_changes(spark, data_dir))
     table = with_table_types(read_table(spark, data_dir, f"{dimension}_statistics"), dimension)
-    full = merge_windows(table, stats, dimension).drop("id")
-    few = merge_windows(table, stats, dimension, few_keys=True).drop("id")
-    assert spark_rows(few) == spark_rows(full)
+    expected = {(r[dimension], r.status): (r["count"], r.create_dt, r.update_dt) for r in table.collect()}
+    for r in sorted(refuse_constraint_breakers(stats, dimension).collect(), key=lambda r: r.window_end):
+        count, created, updated = expected.get((r[dimension], r.status), (None, r.window_end, None))
+        expected[r[dimension], r.status] = (r["count"], created, updated if count == r["count"] else r.window_end)
+    merged = merge_windows(table, stats, dimension).collect()
+    assert {(r[dimension], r.status): (r["count"], r.create_dt, r.update_dt) for r in merged} == expected
+    assert len({r.id for r in merged}) == len(merged) == len(expected)
