@@ -32,8 +32,8 @@ LEAST_DEPTH = 3
 PARTNERS_FIRST = 2
 MAP_BITS = 2048
 BLOCK_SETS = 1024  # that share a shingle and are compared in one go
-#: How common shingles are is learnt from about so many rows; this orders them, and any order finds all links.
-COUNTED_ROWS, COMMON_SHINGLES = 40_000, 1 << 20
+#: Every text's shingles are counted, by the last bits of their hash.
+COUNTERS = 1 << 20
 _VALUES = words.fold_case()
 
 
@@ -52,32 +52,39 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(windows[a:b - size + 1]) if b - a >= size else words.hash_windows(hashes[a:b], b - a) if b > a else hashes[:0]
 
 
-def _common_shingles(docs: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several texts have, sorted, and in how many of the counted texts they are."""
+def _shingle_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
+    """How often a shingle of each counter occurs, over all texts; a text counts each of its shingles once.
+
+    Shingles that share a counter count as equally common.  Counts only say in
+    which order a set's shingles are taken, and any order finds all links.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            found = np.unique(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), size)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in found], ["shingle", "n"])
-
-    counted = docs.select(text).sample(min(1.0, COUNTED_ROWS / max(1, docs.count())), seed=5).mapInArrow(count, "shingle long, n long")
-    common = counted.groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n")).limit(COMMON_SHINGLES).toArrow()
-    shingles, counts = common.column("shingle").to_numpy().astype(np.uint64), common.column("n").to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], counts[order]
-
-
-def _rarest(own: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+            found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), size)])
+            counts += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(counts)
+        for k in range(0, len(used), 1 << 16):
+            part = used[k:k + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["counter", "n"])
+
+    # Few tasks, a task for each core at most, add up more before counts are moved.
+    counted = docs.select(text).coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(count, "counter int, n long")
+    summed = counted.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[summed.column("counter").to_numpy()] = summed.column("n").to_numpy()
+    return counts
+
+
+def _rarest(own: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
     """So many of a set's rarest shingles that any set alike enough has one of them among its own rarest."""
-    shingles, counts = common
-    if len(shingles):
-        at = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
-        own = own[np.argsort(np.where(shingles[at] == own, counts[at], 0), kind="stable")]
+    own = own[np.argsort(counts[own % np.uint64(COUNTERS)], kind="stable")]
     return own[:len(own) + percent * len(own) // -100 + 1] if len(own) else own
 
 
 def _sketches(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, text, size))
+    shingle_counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, text, size))
     seeds = np.random.default_rng(5).integers(1, 1 << 63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +99,7 @@ def _sketches(docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
                     np.minimum(least, (part[None, :] * seeds[:, None]).min(1), out=least)
                 signatures.append((least >> np.uint64(32)).astype(">u4").tobytes() if len(own) else None)
                 maps.append(np.packbits(np.bincount((own % np.uint64(MAP_BITS)).astype(np.int64), minlength=MAP_BITS) & 1).tobytes())
-                rarest.append(_rarest(own, common.value, percent).astype(np.int64))
+                rarest.append(_rarest(own, shingle_counts.value, percent).astype(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(counts, pa.int64()),
                                               pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), pa.array(maps, pa.binary()),
                                               pa.array(rarest, pa.list_(pa.int64()))],

@@ -111,6 +111,12 @@ def test_near_duplicates_in_a_crowded_family(spark, monkeypatch):
     assert [r.component_id for r in found.orderBy("doc_id").collect()] == root
 
 
+def test_shingles_of_all_texts_are_counted(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('the same words ', id) AS text")
+    counts = near_dedup._shingle_counts(docs, "text", 3)
+    assert counts.sum() == 2 * 60_000 and counts.max() >= 60_000
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(k * 37 % 101, (k + 1) * 37 % 101) for k in range(60)]
     edges = [*chain, *((200, k) for k in range(201, 260)), (300, 301), (301, 302), (302, 300), (400, 400), (300, 301)]
