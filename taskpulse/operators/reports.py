@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from taskpulse.functions.changes import operator_member
 from taskpulse.functions.text import collation_fold, operator_identity
 
-# Relative standard deviation of the HyperLogLog++ sketches: 2% keeps about
-# 3 KB of registers per group and an error well inside 15% at three sigma.
-DISTINCT_TASKS_RSD = 0.02
+# Sketches of up to 2**12 registers: a relative standard deviation below 2%,
+# well inside 15% at three sigma.
+DISTINCT_TASKS_LOG_REGISTERS = 12
 
 
 def hot_keys(changes: DataFrame, key: Column, min_share: float) -> DataFrame:
@@ -31,14 +31,18 @@ def hot_keys(changes: DataFrame, key: Column, min_share: float) -> DataFrame:
             .select(*[c for c in per_key.columns], (F.col("changes") / F.col("_total")).alias("share")))
 
 
-def approx_tasks_per_operator_day(changes: DataFrame, rsd: float = DISTINCT_TASKS_RSD) -> DataFrame:
+def approx_tasks_per_operator_day(changes: DataFrame, log_registers: int = DISTINCT_TASKS_LOG_REGISTERS) -> DataFrame:
     """Approximate distinct task numbers per UTC day and operator.
 
-    HyperLogLog++ sketches merge across partitions, so no task list is ever
-    gathered per group; null task numbers are not counted.
+    HyperLogLog sketches merge across partitions, so no task list is ever
+    gathered per group; null task numbers are not counted.  Most operators have
+    few tasks a day, and a sketch of few values holds only these instead of all
+    its registers, so a task can hold the sketches of very many operators.
     """
-    rows = changes.select(F.to_date("change_dt").alias("day"), operator_member().alias("operator"), "task_no")
-    return rows.groupBy("day", "operator").agg(F.approx_count_distinct("task_no", rsd).alias("tasks"))
+    # Sketches leave out empty texts, so task numbers go in as hashes.
+    task = F.when(F.col("task_no").isNotNull(), F.xxhash64("task_no"))
+    rows = changes.select(F.to_date("change_dt").alias("day"), operator_member().alias("operator"), task.alias("task"))
+    return rows.groupBy("day", "operator").agg(F.hll_sketch_estimate(F.hll_sketch_agg("task", log_registers)).alias("tasks"))
 
 
 def _variant_groups(per_text: DataFrame, key_name: str) -> DataFrame:

@@ -231,7 +231,7 @@ def hot_department_report(spark: SparkSession, data_dir: str, min_share: float =
 
 
 def approx_distinct_tasks_per_operator_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct tasks per UTC day and operator (HyperLogLog++)."""
+    """Approximate distinct tasks per UTC day and operator (HyperLogLog)."""
     return reports.approx_tasks_per_operator_day(counted_changes(_changes(spark, data_dir)))
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from taskpulse.operators import windows
+from taskpulse.operators import reports, windows
 from taskpulse.schema import CHANGE_SCHEMA
 
 START = dt.datetime(2026, 3, 1)
@@ -30,3 +30,12 @@ def test_sliding_windows_of_one_operator_are_dealt_over_tasks(spark):
     assert sorted((r.start - first, r["count"]) for r in rows) == sorted(want.items())
     assert {r.length for r in rows} == {dt.timedelta(minutes=30)}
     assert len({r.task for r in rows}) > 1
+
+
+def test_sketches_of_few_tasks_are_small(spark):
+    tasks = [None, "", "a", "a", "b"]
+    changes = spark.createDataFrame([(t, 1, "o", 7, True, START) for t in tasks], CHANGE_SCHEMA)
+    counted = reports.approx_tasks_per_operator_day(changes)
+    assert [r.tasks for r in counted.collect()] == [3]
+    # Sketches of a fixed size would show up as columns of a hash aggregate, for every operator and day at once.
+    assert "ObjectHashAggregate" in counted._jdf.queryExecution().executedPlan().toString()
