@@ -24,7 +24,7 @@ from taskpulse.sources.streams import read_archive_stream, read_topic_stream
 from taskpulse.sources.tables import read_messages
 from taskpulse.sinks.landing import landed_changes, landed_quarantine
 from taskpulse.streaming.ingest import run_ingest
-from taskpulse.streaming.stats import append_to_folder, operator_stats_stream, run_until_caught_up
+from taskpulse.streaming.stats import OpenWindows, append_to_folder, operator_stats_stream, run_until_caught_up
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -261,6 +261,26 @@ def test_stream_drops_changes_for_closed_windows_only(spark):
     assert got == Counter({(_t("18:06"), "u1", 1, 2): 1, (_t("18:07"), "u1", 1, 2): 1})
 
 
+def test_only_changes_of_open_windows_are_kept_between_batches(spark, tmp_path):
+    # Made-up changes of one operator: a long first batch, then a copy of an open record, a late change and a new one.
+    start = dt.datetime(2024, 8, 8, 12)
+    at = lambda offset, seconds: ("t", 0, offset, 1, "u1", 10, True, start + dt.timedelta(seconds=seconds))
+    first = [at(i, 30 * i) for i in range(41)]
+    second = [at(40, 1200), at(41, 1100), at(42, 1230), at(43, 1265)]
+    schema = "topic string, partition int, offset long, status int, operator string, department int, active boolean, change_dt timestamp_ntz"
+
+    def counts(batch_id, rows):
+        windows = OpenWindows(str(tmp_path))  # as after a restart
+        with windows.closed_by(spark.createDataFrame(rows, schema), batch_id) as closed:
+            return sorted((r.window_start.minute, r["count"]) for r in closed.where("dimension = 'operator'").collect())
+
+    assert counts(0, first) == [(minute, 2) for minute in range(19)]
+    assert sorted(r.offset for r in read_current(spark, str(tmp_path)).collect()) == [38, 39, 40]
+    assert counts(1, second) == [(19, 2), (20, 2)]
+    assert counts(1, second) == [(19, 2), (20, 2)]  # a batch that comes again after a failure
+    assert [r.offset for r in read_current(spark, str(tmp_path)).collect()] == [43]
+
+
 def test_a_later_run_starts_at_the_committed_offsets(spark, odd, tmp_path):
     data, target = tmp_path / "data", str(tmp_path / "target")
     data.mkdir()
