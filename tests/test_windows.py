@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from taskpulse.operators import reports, windows
+from taskpulse.operators import latest, reports, windows
 from taskpulse.schema import CHANGE_SCHEMA
 
 START = dt.datetime(2026, 3, 1)
@@ -32,6 +32,19 @@ def test_sliding_windows_of_one_operator_are_dealt_over_tasks(spark):
     assert len({r.task for r in rows}) > 1
 
 
+def test_long_histories_are_summed_up_day_by_day(spark):
+    # Counts by hour since the start; the last change falls on a start of day, within a day, or nowhere.
+    histories = {"midnight": {0: 1, 5: 2, 24: 3, 30: 3, 49: 3}, "within": {1: 1, 25: 1, 26: 2, 60: 2}, "never": {3: 4, 27: 4, 51: 4}, "once": {7: 1}}
+    end = lambda hour: START + dt.timedelta(hours=hour)
+    rows = spark.createDataFrame([(k, 1, end(h), c) for k, counts in histories.items() for h, c in counts.items()],
+                                 "operator string, status int, window_end timestamp, count long")
+    summary = latest.window_change_summary(rows, ["operator", "status"])
+    assert {r.operator: (r.first_count, r.first_end, r.new_count, r.changed_end) for r in summary.collect()} == {
+        "midnight": (1, end(0), 3, end(24)), "within": (1, end(1), 2, end(26)), "never": (4, end(3), 4, None), "once": (1, end(7), 1, None)}
+    sorts = [line for line in summary._jdf.queryExecution().optimizedPlan().toString().split("\n") if "window_end" in line and "lag(" in line]
+    assert sorts and all("day" in line for line in sorts)  # no task sorts a key's whole history
+
+
 def test_sketches_of_few_tasks_are_small(spark):
     tasks = [None, "", "a", "a", "b"]
     changes = spark.createDataFrame([(t, 1, "o", 7, True, START) for t in tasks], CHANGE_SCHEMA)
