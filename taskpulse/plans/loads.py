@@ -48,7 +48,9 @@ def load_export(messages: DataFrame, folder: str, tables: dict[str, BucketTable]
     def count(version: int) -> None:
         landed = landed_changes(spark, f"{folder}/records", version)
         new = landed.where(F.col("version") == version)
-        stats = windows.dimension_window_stats(landed.join(new.select("day").distinct(), "day", "left_semi")).checkpoint()
+        # There are few days: a join that deals changes by day would leave most tasks without any.
+        days = F.broadcast(new.select("day").distinct())
+        stats = windows.dimension_window_stats(landed.join(days, "day", "left_semi")).checkpoint()
         export_by_day(with_day(stats), f"{folder}/windows")
         key = ["dimension", "window_start", "member", "status"]
         touched = stats.join(windows.dimension_window_stats(new).select(*key), key, "left_semi").checkpoint()

@@ -61,7 +61,7 @@ def land_records(messages: DataFrame, folder: str, use: Callable[[int], None] |
     if least is None:
         return last
     known = _read(spark, folder, "positions", POSITIONS, last).where(F.col("offset") >= least).select(*RECORD_KEY)
-    positions = messages.select(*RECORD_KEY).distinct().join(known, RECORD_KEY, "left_anti").checkpoint()
+    positions = one_per_record(messages.select(*RECORD_KEY)).join(known, RECORD_KEY, "left_anti").checkpoint()
     if positions.isEmpty():
         return last
 
