@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 import job_model as jm
 import payload_model as model
 from helpers import diff, spark_rows
+from taskpulse.operators.records import one_per_record
 from taskpulse.plans import loads, streams
 from taskpulse.sinks.landing import landed_quarantine
 from taskpulse.sources.tables import read_table
@@ -126,3 +127,10 @@ def test_only_touched_buckets_are_written(spark, data_dir, tmp_path):
     assert same == kept
     again = loads.merge_serving_table_buckets(spark, data_dir, folder, 160).collect()
     assert Counter(again) == Counter(found)
+
+
+def test_rows_of_a_record_meet_before_they_are_collapsed(spark):
+    rows = one_per_record(spark.createDataFrame([("t", 0, 1), ("t", 0, 1), ("t", 0, 2)], "topic string, partition int, offset long"))
+    plan = rows._jdf.queryExecution().executedPlan().toString()  # from the result down to the input
+    assert 0 <= plan.rfind("HashAggregate") < plan.find("Exchange")
+    assert sorted(r.offset for r in rows.collect()) == [1, 2]
