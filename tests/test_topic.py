@@ -9,7 +9,9 @@ import pytest
 
 import payload_model as model
 from helpers import diff, norm, spark_rows
+from taskpulse.functions.payload import decode_payloads
 from taskpulse.plans import topic
+from taskpulse.sources.tables import read_messages
 
 
 def records(data_dir):
@@ -38,6 +40,11 @@ def test_decode_matches_model(spark, data):
     assert got == want, diff(got, want)
 
 
+def test_payloads_are_parsed_once(spark, sf0001, capsys):
+    decode_payloads(read_messages(spark, sf0001)).explain()
+    assert capsys.readouterr().out.count("(mode,PERMISSIVE)") == 1
+
+
 def test_validate_matches_model(spark, data):
     data_dir, recs = data
     want = Counter()
