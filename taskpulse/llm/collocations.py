@@ -171,7 +171,9 @@ def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", longe
         sent = spark.sparkContext.broadcast(_packed(marks))
         counted = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             _count_active(step, sent, longest, shards), "key long, since int, words int, n long")
-        counts = saved((held.unionByName(counted) if held else counted).groupBy("key", "since", "words").agg(F.sum("n").alias("n")), "phrase-counts")
+        counts = (held.unionByName(counted) if held else counted).groupBy("key", "since", "words").agg(F.sum("n").alias("n"))
+        # A rare phrase that has been through every shard is not needed again.
+        counts = saved(counts.where((F.col("n") >= least) | (F.col("since") + shards > step + 1)), "phrase-counts")
         often = counts.where(F.col("n") >= least)
         places, grows = _places(often, longest)
         new = marks[places] == 0
