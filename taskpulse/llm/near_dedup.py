@@ -31,6 +31,7 @@ TREES, DEPTH = 12, 6
 LEAST_DEPTH = 3
 PARTNERS_FIRST = 2
 MAP_BITS = 2048
+SLICE_BYTES = 1 << 18  # of text that is hashed in one go
 BLOCK_SETS = 1024  # that share a shingle and are compared in one go
 #: Every text's shingles are counted, by the last bits of their hash.
 COUNTERS = 1 << 20
@@ -43,7 +44,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     A text with fewer words has its whole sequence as its only shingle; one
     without words has none.
     """
-    for first, last, data, offsets in words.slices(texts):
+    for first, last, data, offsets in words.slices(texts, SLICE_BYTES):
         starts, ends, bounds = words.find_words(data, offsets)
         hashes = words.hash_spans(data, starts, ends, _VALUES)
         windows = words.hash_windows(hashes, size)
@@ -52,25 +53,30 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(windows[a:b - size + 1]) if b - a >= size else words.hash_windows(hashes[a:b], b - a) if b > a else hashes[:0]
 
 
-def _shingle_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
-    """How often a shingle of each counter occurs, over all texts; a text counts each of its shingles once.
-
-    Shingles that share a counter count as equally common.  Counts only say in
-    which order a set's shingles are taken, and any order finds all links.
-    """
+def _count_shingles(size: int):
+    """Counts the shingles of a task's texts; besides the counters, memory holds a slice of text at a time."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), size)])
-            counts += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            for own in shingle_sets(batch.column(0), size):
+                np.add.at(counts, (own % np.uint64(COUNTERS)).astype(np.int64), 1)
         used = np.flatnonzero(counts)
         for k in range(0, len(used), 1 << 16):
             part = used[k:k + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["counter", "n"])
 
+    return count
+
+
+def _shingle_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
+    """How often a shingle of each counter occurs, over all texts; a text counts each of its shingles once.
+
+    Shingles that share a counter count as equally common.  Counts only say in
+    which order a set's shingles are taken, and any order finds all links.
+    """
     # Few tasks, a task for each core at most, add up more before counts are moved.
-    counted = docs.select(text).coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(count, "counter int, n long")
+    counted = docs.select(text).coalesce(docs.sparkSession.sparkContext.defaultParallelism).mapInArrow(_count_shingles(size), "counter int, n long")
     summed = counted.groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)
     counts[summed.column("counter").to_numpy()] = summed.column("n").to_numpy()

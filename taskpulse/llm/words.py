@@ -7,7 +7,6 @@ slice of a batch (see :func:`slices`), which bounds the memory of the arrays.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +20,18 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-@lru_cache(4)
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = np.full(size, base, np.uint64)
-    table[0] = 1
-    return np.cumprod(table, dtype=np.uint64)
+#: The powers of each base, as many as were needed so far.
+_power_tables: dict[int, np.ndarray] = {}
 
 
 def powers(size: int, inverse: bool = False) -> np.ndarray:
     """The first ``size`` powers modulo 2**64 of the hash base or of its inverse."""
-    room = max(SLICE_BYTES, 1 << int(size).bit_length())
-    return _power_table(_BASE_INVERSE if inverse else _BASE, room)[:size]
+    base = _BASE_INVERSE if inverse else _BASE
+    if base not in _power_tables or len(_power_tables[base]) < size:
+        table = np.full(1 << int(size).bit_length(), base, np.uint64)
+        table[0] = 1
+        _power_tables[base] = np.cumprod(table, out=table)
+    return _power_tables[base][:size]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -40,8 +40,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about ``SLICE_BYTES``; a longer text stands alone.
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of rows of ``size`` bytes at most; a longer text stands alone.
 
     Yields the first row, the row after the last, the bytes and the rows'
     offsets in them.  Null counts as empty.
@@ -57,7 +57,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     content = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         own = offsets[first:last + 1]
         yield first, last, content[own[0]:own[-1]], own - own[0]
         first = last

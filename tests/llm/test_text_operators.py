@@ -8,6 +8,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -117,6 +118,20 @@ def test_shingles_of_all_texts_are_counted(spark):
     assert counts.sum() == 2 * 60_000 and counts.max() >= 60_000
 
 
+def test_counting_shingles_takes_little_memory_besides_the_texts():
+    words = [f"w{k}" for k in np.random.default_rng(3).integers(0, 100_000, 2_000_000).tolist()]
+    texts = [" ".join(words[k:k + 500]) for k in range(0, len(words), 500)]
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    want = sum(len({tuple(words[k + i:k + i + 5]) for i in range(496)}) for k in range(0, len(words), 500))
+    tracemalloc.start()
+    try:
+        found = sum(np.sum(part.column("n").to_numpy()) for part in near_dedup._count_shingles(5)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == want and peak < 40 << 20
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(k * 37 % 101, (k + 1) * 37 % 101) for k in range(60)]
     edges = [*chain, *((200, k) for k in range(201, 260)), (300, 301), (301, 302), (302, 300), (400, 400), (300, 301)]
