@@ -68,16 +68,17 @@ def department_window_stats(changes: DataFrame, compat: bool = False, source_tz:
     return keyed_window_counts(events, ["department", "status"])
 
 
-def dimension_window_stats(changes: DataFrame, source_tz: str = "UTC") -> DataFrame:
+def dimension_window_stats(changes: DataFrame, source_tz: str = "UTC", largest: tuple[str, ...] = ()) -> DataFrame:
     """Both statistics in one aggregate: ``dimension``, window, ``member``, status, count.
 
     ``member`` is the operator text (null as 'null') or the department in
-    decimal.  One scan and one shuffle serve both dimensions.
+    decimal.  One scan and one shuffle serve both dimensions.  Columns named in
+    ``largest`` are kept, each with its largest value among the counted changes.
     """
     events = with_event_time(counted_changes(changes), source_tz)
-    rows = both_dimensions(events, ["event_time", F.col("status").cast("int").alias("status"), "active"])
-    counts = keyed_window_counts(rows, ["dimension", "member", "status"])
-    return counts.select("dimension", "window_start", "window_end", "member", "status", "count")
+    rows = both_dimensions(events, ["event_time", F.col("status").cast("int").alias("status"), "active", *largest])
+    counts = keyed_window_counts(rows, ["dimension", "member", "status"], extra=[F.max(c).alias(c) for c in largest])
+    return counts.select("dimension", "window_start", "window_end", "member", "status", "count", *largest)
 
 
 def status_window_totals(changes: DataFrame, source_tz: str = "UTC") -> DataFrame:

@@ -50,10 +50,9 @@ def load_export(messages: DataFrame, folder: str, tables: dict[str, BucketTable]
         new = landed.where(F.col("version") == version)
         # There are few days: a join that deals changes by day would leave most tasks without any.
         days = F.broadcast(new.select("day").distinct())
-        stats = windows.dimension_window_stats(landed.join(days, "day", "left_semi")).checkpoint()
+        stats = windows.dimension_window_stats(landed.join(days, "day", "left_semi"), largest=("version",)).checkpoint()
         export_by_day(with_day(stats), f"{folder}/windows")
-        key = ["dimension", "window_start", "member", "status"]
-        touched = stats.join(windows.dimension_window_stats(new).select(*key), key, "left_semi").checkpoint()
+        touched = stats.where(F.col("version") == version).drop("version").checkpoint()
         for dimension, table in tables.items():
             table.merge(_of_dimension(touched, dimension))
 

@@ -60,7 +60,8 @@ class BucketTable:
         newer = windows.join(last, keys, "left").where("last_end is null or window_end >= last_end").drop("last_end")
         largest_id = table.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
         merged = merge_windows(stored, newer, self.dimension, largest_id=largest_id)
-        ends = newer.select(*keys, "window_end").unionByName(stored.select(*keys, "window_end")).groupBy(*keys).agg(F.max("window_end").alias("window_end"))
+        # Windows older than the stored one can't be the latest, so all of them can be compared without the join above.
+        ends = windows.select(*keys, "window_end").unionByName(stored.select(*keys, "window_end")).groupBy(*keys).agg(F.max("window_end").alias("window_end"))
         rows = with_table_types(merged, self.dimension).join(ends, keys, "left").withColumn("bucket", self._bucket())
         # The rows come from the files that are about to be replaced.
         self._write(rows.checkpoint())

@@ -1,5 +1,6 @@
 """Exports loaded one after the other into lasting tables, against a plain-Python model."""
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
@@ -13,6 +14,7 @@ import payload_model as model
 from helpers import diff, spark_rows
 from taskpulse.operators.records import one_per_record
 from taskpulse.plans import loads, streams
+from taskpulse.sinks.buckets import BucketTable
 from taskpulse.sinks.landing import landed_quarantine
 from taskpulse.sources.tables import read_table
 
@@ -110,6 +112,43 @@ def test_a_differing_copy_is_not_taken(spark, tmp_path):
     assert land_records(export(), folder) == land_records(export((1, "T1")), folder) == landed_version(spark, folder) == 2
 
 
+def test_windows_with_new_changes_are_found_while_counting(spark, tmp_path, monkeypatch):
+    """Made-up changes: the second export adds to one of two minutes, repeats a record and has a null operator."""
+    from taskpulse.schema import MESSAGE_SCHEMA
+
+    def export(*records):
+        body = '{{"taskNo":"T","status":1,"operator":{},"department":1,"active":true,"changeDt":"2026-03-09 10:{}:00"}}'
+        return spark.createDataFrame([("t", 0, k, None, 0, None, body.format(who, minute).encode()) for k, who, minute in records], MESSAGE_SCHEMA)
+
+    class Noted:
+        def merge(self, windows):
+            self.rows = sorted(tuple(r)[0::3] + (r.window_end.minute,) for r in windows.collect())
+
+    counted = []
+    count = loads.windows.dimension_window_stats
+    monkeypatch.setattr(loads.windows, "dimension_window_stats", lambda *a, **b: counted.append(1) or count(*a, **b))
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    tables = {"operator": Noted(), "department": Noted()}
+    loads.load_export(export((0, '"a"', "00"), (1, '"a"', "01")), str(tmp_path), tables)
+    assert tables["operator"].rows == [("a", 1, 1), ("a", 1, 2)]
+    loads.load_export(export((1, '"a"', "01"), (2, '"a"', "01"), (2, '"a"', "01"), (3, "null", "01")), str(tmp_path), tables)
+    assert tables["operator"].rows == [("a", 2, 2), ("null", 1, 2)]
+    assert tables["department"].rows == [(1, 3, 2)]
+    assert len(counted) == 2
+
+
+def test_a_late_window_leaves_a_key_alone(spark, tmp_path):
+    """Made-up counts: the end of a key's latest window is kept, with its count."""
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "checkpoints"))
+    at = lambda minute: dt.datetime(2026, 3, 9, 10, minute)
+    first = spark.createDataFrame([(1, "c", 1, 6, at(0), at(0))], "id long, operator string, status int, count long, create_dt timestamp, update_dt timestamp")
+    table = BucketTable(str(tmp_path / "table"), "operator", first, 2)
+    for windows in ([("a", 5, 7)], [("a", 3, 9), ("b", 3, 1)], [("b", 2, 4), ("b", 4, 2)]):
+        table.merge(spark.createDataFrame([(k, 1, at(minute), n) for k, minute, n in windows], "operator string, status int, window_end timestamp, count long"))
+    rows = {r.operator: (r["count"], r.window_end) for r in table.read(spark).collect()}
+    assert rows == {"a": (7, at(5)), "b": (2, at(4)), "c": (6, None)}
+
+
 def test_only_touched_buckets_are_written(spark, data_dir, tmp_path):
     folder = str(tmp_path)
     tables = loads.bucket_tables(spark, data_dir, folder, 160)
