@@ -17,12 +17,14 @@ import job_model as jm
 import payload_model as model
 from helpers import diff, spark_rows
 from taskpulse.config import checkpoint_root, work_dir
+from taskpulse.operators.records import one_per_record
 from taskpulse.plans import archive, loads, streams, tables
-from taskpulse.schema import CHANGE_SCHEMA
+from taskpulse.schema import CHANGE_SCHEMA, MESSAGE_SCHEMA
 from taskpulse.sinks.snapshot import latest_version, read_current
 from taskpulse.sources.streams import read_archive_stream, read_topic_stream
 from taskpulse.sources.tables import read_messages
 from taskpulse.sinks.landing import landed_changes, landed_quarantine
+from taskpulse.streaming import job
 from taskpulse.streaming.ingest import run_ingest
 from taskpulse.streaming.stats import OpenWindows, append_to_folder, operator_stats_stream, run_until_caught_up
 
@@ -72,6 +74,24 @@ def test_replay_leaves_tables_as_one_run(spark, sf001):
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("print_all", [False, True])
+def test_task_numbers_are_only_moved_for_printing(spark, tmp_path, monkeypatch, print_all):
+    """Made-up records: a repeated row, a null operator, a broken payload and a later minute that closes the first."""
+    body = '{{"taskNo":"T{}","status":1,"operator":{},"department":4,"active":true,"changeDt":"2026-03-09 10:0{}:30"}}'
+    texts = [body.format(1, '"a"', 0), body.format(2, "null", 0), '{"taskNo":', "null", body.format(3, '"a"', 2)]
+    rows = [("t", 0, k, None, 0, None, texts[k].encode()) for k in (0, 0, 1, 2, 3, 4)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "topic/change_messages.parquet"))
+    table = lambda key: spark.createDataFrame([], f"id long, {key}, status int, count long, create_dt timestamp, update_dt timestamp")
+    tables = job.ServingTables(str(tmp_path / "operators"), str(tmp_path / "departments"), table("operator string"), table("department int"))
+    moved = []
+    monkeypatch.setattr(job, "one_per_record", lambda df: moved.append(df.columns) or one_per_record(df))
+    job.run_task_stats_job(read_topic_stream(spark, str(tmp_path / "topic")), tables, str(tmp_path / "checkpoint"), str(tmp_path / "quarantine"), print_all=print_all)
+    assert ["task_no" in columns for columns in moved] == [print_all]
+    assert spark_rows(job.final_tables(spark, tables)) == Counter([("operator", "a", 1, 1), ("operator", "null", 1, 1), ("department", "4", 1, 2)])
+    refused = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert [(r.offset, bytes(r.value), r.reject_reason) for r in refused] == [(2, texts[2].encode(), "malformed")]
+
+
 def test_resume_from_committed_offsets_matches_model(spark, data_dir):
     offsets = pd.read_parquet(f"{data_dir}/consumer_offsets.parquet")
     mine = offsets[offsets["group_id"] == "task-stats"].groupby(["topic", "partition"])["committed_offset"].max()
